@@ -63,15 +63,17 @@ _INDOOR_SQL = f"SELECT * FROM ({TYPED_READINGS_SQL}) t WHERE lower(out_in) = 'in
 # --------------------------------------------------------------------------
 # cleaning
 
-def clean_indoor(typed: DataFrame, low: float = TRIM_LOW, high: float = TRIM_HIGH) -> DataFrame:
+def clean_indoor(typed: DataFrame, low: float = TRIM_LOW, high: float = TRIM_HIGH,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Indoor typed readings inside the exact ``[low, high]`` percentile band
-    of all indoor temperatures; bounds inclusive and unrounded."""
+    of all indoor temperatures; bounds inclusive and unrounded.  ``carry``
+    names extra typed columns to keep."""
     indoor = typed.where(is_indoor("out_in"))
     band = exact_quantiles(indoor, "temp", [low, high], names=["_lo", "_hi"], count_col=None)
     kept = (indoor.crossJoin(F.broadcast(band))          # one row
             .where(F.col("temp").between(F.col("_lo"), F.col("_hi"))))
     return kept.select("device_id", "temp", F.col("noted_day").alias("noted_date"),
-                       "location", "out_in")
+                       "location", "out_in", *carry)
 
 
 def clean_indoor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
