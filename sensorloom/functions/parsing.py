@@ -33,13 +33,14 @@ def parse_day_first(text: Column | str) -> Column:
     """``d-M-yyyy H:m`` text to TIMESTAMP_NTZ; anything else, or an impossible
     date or time (31-02, 24:00, day 00), gives NULL.
 
-    The fields are taken apart with a regular expression and rebuilt with
+    The text is checked with one regular expression, split into its fields and rebuilt with
     ``try_make_timestamp_ntz``, so the result does not depend on the session
     time zone and never fails the job.
     """
     t = _col(text)
-    part = [F.regexp_extract(t, DAY_FIRST_TIME, i).try_cast("int") for i in range(1, 6)]
-    day, month, year, hour, minute = part
+    part = F.split(t, "[- :]")
+    day, month, year, hour, minute = [F.try_element_at(part, F.lit(i)).try_cast("int")
+                                      for i in range(1, 6)]
     return F.when(
         t.rlike(DAY_FIRST_TIME),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),
