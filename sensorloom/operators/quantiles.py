@@ -7,8 +7,9 @@ operator never gathers a group into one task:
 
 1. Values are counted per ``(group, value)``; map-side combining collapses
    repeats before the shuffle.
-2. The value axis is cut into buckets at approximate quantiles of the values
-   themselves, so a hot group is spread over many buckets.
+2. The value axis is cut into buckets at approximate quantiles of the
+   distinct values (a one-row sketch aggregate, broadcast), so a hot group is
+   spread over many buckets.  The whole operator is one lazy plan.
 3. Row counts per ``(group, bucket)`` (a table of at most groups x buckets
    rows) give each bucket's offset in its group's sorted order.
 4. A running sum inside each ``(group, bucket)`` gives every distinct value
@@ -22,10 +23,8 @@ the integer and fractional parts of ``(n - 1) * p`` over the ascending values.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,34 +45,40 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def _bucket_splits(values: DataFrame, column: str, buckets: int) -> list[float]:
-    """Increasing split points for ``Bucketizer``, from approximate quantiles."""
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = values.stat.approxQuantile(column, probs, 1.0 / (4 * buckets)) if buckets > 1 else []
-    inner = sorted({b for b in bounds if b is not None and math.isfinite(b)})
-    return [-math.inf, *inner, math.inf]
+def _bucket_of(v: Column, bounds: Column, lo: int, hi: int) -> Column:
+    """Number of ``bounds[lo:hi]`` elements <= ``v`` plus ``lo``, for sorted
+    bounds: a binary search written as nested comparisons, log2 depth."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(v >= bounds[mid], _bucket_of(v, bounds, mid + 1, hi)) \
+        .otherwise(_bucket_of(v, bounds, lo, mid))
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (), names: Sequence[str] | None = None,
-                    count_col: str | None = "n_values", buckets: int = 128) -> DataFrame:
-    """One row per group with a non-null value: the group columns, the number
-    of non-null values (``count_col``) and one column per probability.
+def value_counts(df: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Rows per ``(group, value)`` over non-null values: ``_v`` and ``_c``.
+    Partial aggregation collapses repeats before the shuffle."""
+    g = list(group_cols)
+    vals = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("_v"))
+    return vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
-    NULL group values form their own group.  NaN values must be nulled by the
-    caller (they sort above every number).
-    """
+
+def quantiles_from_counts(pairs: DataFrame, probs: Sequence[float], group_cols: Sequence[str] = (),
+                          names: Sequence[str] | None = None, count_col: str | None = "n_values",
+                          buckets: int = 64) -> DataFrame:
+    """Exact quantiles from ``value_counts`` output (see the module notes)."""
     g = list(group_cols)
     names = list(names) if names is not None else [f"q{int(round(p * 100)):02d}" for p in probs]
-    vals = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("_v"))
 
-    splits = _bucket_splits(vals, "_v", buckets)
-    pairs = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    pairs = Bucketizer(splits=splits, inputCol="_v", outputCol="_b",
-                       handleInvalid="keep").transform(pairs)
+    # bucket bounds: approximate quantiles of the distinct values, one row
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = pairs.agg(F.percentile_approx("_v", cuts, 4 * buckets).alias("_bounds"))
+    pairs = (pairs.crossJoin(F.broadcast(bounds))
+             .withColumn("_b", _bucket_of(F.col("_v"), F.col("_bounds"), 0, len(cuts)))
+             .drop("_bounds"))
 
     per_bucket = pairs.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
-    in_group = Window.partitionBy(*g) if g else Window.partitionBy()
+    in_group = Window.partitionBy(*g)
     offsets = per_bucket.select(
         *g, "_b",
         F.coalesce(F.sum("_bc").over(in_group.orderBy("_b").rowsBetween(
@@ -112,3 +117,16 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
         out.append(F.when((frac == 0) | hi.isNull(), lo)
                    .otherwise(lo + frac * (hi - lo)).alias(name))
     return per_group.select(*out)
+
+
+def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
+                    group_cols: Sequence[str] = (), names: Sequence[str] | None = None,
+                    count_col: str | None = "n_values", buckets: int = 64) -> DataFrame:
+    """One row per group with a non-null value: the group columns, the number
+    of non-null values (``count_col``) and one column per probability.
+
+    NULL group values form their own group.  NaN values must be nulled by the
+    caller (they sort above every number).
+    """
+    return quantiles_from_counts(value_counts(df, value_col, group_cols), probs, group_cols,
+                                 names, count_col, buckets)

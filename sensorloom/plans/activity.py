@@ -127,13 +127,14 @@ def room_moves(typed: DataFrame) -> DataFrame:
     Each sensor's timeline is cut into days.  Inside a day a ``lag`` finds
     moves; a second, tiny window over one summary row per sensor and day
     compares each day's first room with the previous active day's last room.
-    No task ever holds more than one sensor-day of lines.
+    No task ever holds more than one sensor-day of lines.  Repeated lines
+    follow each other in this order and never differ in room, so they need
+    no de-duplication.
     """
     rows = (typed.where(F.col("device_id").isNotNull() & F.col("noted_at").isNotNull()
                         & F.col("location").isNotNull())
             .select("device_id", "noted_at", F.to_date("noted_at").alias("_day"),
-                    normalise_name("location").alias("room"))
-            .distinct())
+                    normalise_name("location").alias("room")))
     in_day = Window.partitionBy("device_id", "_day").orderBy("noted_at", "room")
     inside = (rows.withColumn("from_room", F.lag("room").over(in_day))
               .where(F.col("from_room").isNotNull() & (F.col("from_room") != F.col("room")))

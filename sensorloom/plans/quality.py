@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions import (is_bad_number, is_indoor, is_missing_token, normalise_name,
                                   parse_day_first, parse_decimal, stored_length)
-from sensorloom.operators.quantiles import exact_quantiles, null_safe_join
+from sensorloom.operators.quantiles import null_safe_join, quantiles_from_counts, value_counts
 from sensorloom.plans.readings import TYPED_READINGS_SQL, read_typed_readings
 from sensorloom.sources.tables import read_table
 
@@ -185,14 +185,17 @@ def landing_delay_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     t = read_typed_readings(spark, base_dir).where(F.col("noted_at").isNotNull())
     delays = t.select("noted_day",
                       (_micros_between(F.col("landed_at"), F.col("noted_at")) / 6e7).alias("delay"))
-    quant = exact_quantiles(delays, "delay", [0.5, 0.95], ["noted_day"], names=["p50", "p95"],
-                            count_col=None)
-    stats = delays.groupBy("noted_day").agg(
-        F.count(F.lit(1)).alias("lines"), F.max("delay").alias("max_delay"),
-        (F.count(F.when(F.col("delay") > LATE_AFTER_HOURS * 60, 1)) / F.count(F.lit(1)))
+    pairs = value_counts(delays, "delay", ["noted_day"])
+    quant = quantiles_from_counts(pairs, [0.5, 0.95], ["noted_day"], names=["p50", "p95"],
+                                  count_col=None)
+    c = F.col("_c")
+    stats = pairs.groupBy("noted_day").agg(
+        F.sum(c).alias("lines"), F.max("_v").alias("max_delay"),
+        (F.sum(F.when(F.col("_v") > LATE_AFTER_HOURS * 60, c).otherwise(0)) / F.sum(c))
         .alias("late_share"))
     return null_safe_join(stats, quant, ["noted_day"]).select(
-        "noted_day", "lines", "p50", "p95", "max_delay", "late_share")
+        "noted_day", F.col("lines").cast("long").alias("lines"), "p50", "p95", "max_delay",
+        "late_share")
 
 
 LANDING_DELAY_BY_DAY_SQL = f"""

@@ -31,6 +31,7 @@ CLEAN_LENGTH_LIMITS = {"device_id": 100, "location": 255, "out_in": 10}
 
 
 def read_typed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed readings of the ``readings`` table under ``base_dir``."""
     return typed_readings(read_table(spark, base_dir, "readings"))
 
 

@@ -41,3 +41,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def use_lenient_json(spark: SparkSession) -> None:
     """Let JSON documents repeat a key; the last value wins, as in the feeds."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

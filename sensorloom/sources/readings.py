@@ -62,14 +62,16 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     are copied unchanged; ``noted_at`` is the parsed day-first time and
     ``noted_day`` its date; ``temp`` is the decimal value or NULL.
     """
-    noted_at = parse_day_first("noted_date")
-    return raw.select(
+    parsed = raw.select(
         F.col("id").alias("device_id"),
         F.col("room_id").alias("location"),
-        noted_at.alias("noted_at"),
-        F.to_date(noted_at).alias("noted_day"),
+        parse_day_first("noted_date").alias("noted_at"),
         parse_decimal("temp").alias("temp"),
         F.col("out_in"),
         F.col("source_file"),
         F.col("landed_at"),
     )
+    # a separate projection, so the day reuses the parsed time instead of parsing again
+    return parsed.select("device_id", "location", "noted_at",
+                         F.to_date("noted_at").alias("noted_day"),
+                         "temp", "out_in", "source_file", "landed_at")
