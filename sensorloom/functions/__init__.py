@@ -13,6 +13,7 @@ from sensorloom.functions.parsing import (
     parse_decimal,
     side_of,
     stored_length,
+    wall_clock,
 )
 
 __all__ = [
@@ -29,4 +30,5 @@ __all__ = [
     "parse_decimal",
     "side_of",
     "stored_length",
+    "wall_clock",
 ]

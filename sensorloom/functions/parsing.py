@@ -91,3 +91,10 @@ def stored_length(text: Column | str) -> Column:
     """Length in code points with trailing spaces not counted, as a
     ``VARCHAR(n)`` column measures it."""
     return F.length(F.rtrim(_col(text)))
+
+
+def wall_clock(value) -> Column:
+    """A date-time as a TIMESTAMP_NTZ literal, built from its text so neither
+    the Python process's nor the session's time zone can shift it."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

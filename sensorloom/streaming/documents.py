@@ -3,9 +3,9 @@
 Source: a folder receiving Parquet files of fetch records (``doc_id``,
 ``url``, ``fetched_at``, ``http_status``, ``body``), picked up oldest first.
 Each micro-batch is validated and shredded exactly as the daily jobs do;
-rows and rejected documents go to per-batch folders written with overwrite,
-so a replayed batch replaces its own output and every document is loaded
-once across restarts.
+rows and rejected documents go to a new folder per batch attempt, and
+readers take one completed attempt per batch (``read_batches``), so every
+document is loaded once across restarts.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ def run_pet_documents_ingest(spark: SparkSession, landing_dir: str, target: str,
                              checkpoint: str, **options) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
         checked = checked_pet_documents(batch).persist()
-        pet_rows(checked).write.mode("overwrite").parquet(batch_folder(target, batch_id))
+        pet_rows(checked).write.mode("errorifexists").parquet(batch_folder(target, batch_id))
         (checked.where(F.col("outcome") == "rejected").select("doc_id", "url", "fetched_at", "reason")
-         .write.mode("overwrite").parquet(batch_folder(rejects, batch_id)))
+         .write.mode("errorifexists").parquet(batch_folder(rejects, batch_id)))
         checked.unpersist()
     stream = fetched_documents_stream(spark, landing_dir, options.pop("files_per_batch", None))
     run_stream(stream, sink, checkpoint, **options)
@@ -48,10 +48,10 @@ def run_food_documents_ingest(spark: SparkSession, landing_dir: str, target: str
                               checkpoint: str, **options) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
         checked = checked_food_documents(batch).persist()
-        food_rows(checked).drop("_food").write.mode("overwrite").parquet(batch_folder(target, batch_id))
+        food_rows(checked).drop("_food").write.mode("errorifexists").parquet(batch_folder(target, batch_id))
         (checked.where(F.col("outcome") == "rejected")
          .select("doc_id", "url", "fetched_at", "reason", "bad_field")
-         .write.mode("overwrite").parquet(batch_folder(rejects, batch_id)))
+         .write.mode("errorifexists").parquet(batch_folder(rejects, batch_id)))
         checked.unpersist()
     stream = fetched_documents_stream(spark, landing_dir, options.pop("files_per_batch", None))
     run_stream(stream, sink, checkpoint, **options)
