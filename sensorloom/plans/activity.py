@@ -124,27 +124,27 @@ FROM ({TYPED_READINGS_SQL}) t WHERE device_id IS NOT NULL GROUP BY device_id
 def room_moves(typed: DataFrame) -> DataFrame:
     """Moves of sensors between rooms, in time order (ties by room).
 
-    Each sensor's timeline is cut into days.  Inside a day a ``lag`` finds
-    moves; a second, tiny window over one summary row per sensor and day
-    compares each day's first room with the previous active day's last room.
-    No task ever holds more than one sensor-day of lines.  Repeated lines
+    Each sensor's timeline is cut into clock hours.  Inside an hour a ``lag``
+    finds moves; a second window over one summary row per sensor and hour
+    compares each hour's first room with the previous active hour's last
+    room.  No task ever holds more than one sensor-hour of lines.  Repeated lines
     follow each other in this order and never differ in room, so they need
     no de-duplication.
     """
     rows = (typed.where(F.col("device_id").isNotNull() & F.col("noted_at").isNotNull()
                         & F.col("location").isNotNull())
-            .select("device_id", "noted_at", F.to_date("noted_at").alias("_day"),
+            .select("device_id", "noted_at", F.date_trunc("hour", "noted_at").alias("_hour"),
                     normalise_name("location").alias("room")))
-    in_day = Window.partitionBy("device_id", "_day").orderBy("noted_at", "room")
-    inside = (rows.withColumn("from_room", F.lag("room").over(in_day))
+    in_hour = Window.partitionBy("device_id", "_hour").orderBy("noted_at", "room")
+    inside = (rows.withColumn("from_room", F.lag("room").over(in_hour))
               .where(F.col("from_room").isNotNull() & (F.col("from_room") != F.col("room")))
               .select("device_id", F.col("noted_at").alias("moved_at"), "from_room",
                       F.col("room").alias("to_room")))
-    days = rows.groupBy("device_id", "_day").agg(
+    hours = rows.groupBy("device_id", "_hour").agg(
         F.min(F.struct("noted_at", "room")).alias("_first"),
         F.max(F.struct("noted_at", "room")).alias("_last"))
-    by_day = Window.partitionBy("device_id").orderBy("_day")
-    across = (days.withColumn("_prev_room", F.lag(F.col("_last.room")).over(by_day))
+    by_hour = Window.partitionBy("device_id").orderBy("_hour")
+    across = (hours.withColumn("_prev_room", F.lag(F.col("_last.room")).over(by_hour))
               .where(F.col("_prev_room").isNotNull() & (F.col("_prev_room") != F.col("_first.room")))
               .select("device_id", F.col("_first.noted_at").alias("moved_at"),
                       F.col("_prev_room").alias("from_room"), F.col("_first.room").alias("to_room")))
