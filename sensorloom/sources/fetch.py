@@ -54,3 +54,18 @@ def fetch_documents(urls: DataFrame, url_col: str = "url", timeout: float = 10.0
 
     return (urls.select(F.col(url_col).alias(url_col)).repartition(n, url_col)
             .mapInPandas(fetch, FETCH_SCHEMA))
+
+
+LANDED_DOCUMENT_SCHEMA = T.StructType([
+    T.StructField("url", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("http_status", T.IntegerType()), T.StructField("body", T.StringType())])
+
+
+def landed_documents(spark, path: str) -> DataFrame:
+    """Documents already landed as files: one row per file, the whole file
+    as ``body``, its path as ``url`` and its modification time as
+    ``fetched_at`` (status 200), ready for the document jobs."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("url"),
+                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+                        F.lit(200).alias("http_status"), F.col("value").alias("body"))
