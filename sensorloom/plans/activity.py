@@ -320,3 +320,24 @@ def approx_top_rooms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFra
     raw = read_typed_readings(spark, base_dir).where(F.col("location").isNotNull())
     counts = raw.groupBy(F.col("location").alias("room")).agg(F.count(F.lit(1)).alias("lines"))
     return counts.orderBy(F.col("lines").desc(), F.col("room")).limit(k)
+
+
+def device_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor and noted day: lines, valid readings (time and temperature
+    present), minimum, mean and maximum temperature, and rooms reported
+    from; the daily health view of each sensor."""
+    t = read_typed_readings(spark, base_dir).where(
+        F.col("device_id").isNotNull() & F.col("noted_day").isNotNull())
+    return t.groupBy("device_id", "noted_day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("temp").isNotNull(), 1)).alias("valid"),
+        F.min("temp").alias("min_temp"), F.avg("temp").alias("mean_temp"),
+        F.max("temp").alias("max_temp"), F.countDistinct("location").alias("locations"))
+
+
+DEVICE_DAILY_SUMMARY_SQL = f"""
+SELECT device_id, noted_day, count(*) AS lines, count(temp) AS valid, min(temp) AS min_temp,
+       avg(temp) AS mean_temp, max(temp) AS max_temp, count(DISTINCT location) AS locations
+FROM ({TYPED_READINGS_SQL}) t WHERE device_id IS NOT NULL AND noted_day IS NOT NULL
+GROUP BY device_id, noted_day
+"""

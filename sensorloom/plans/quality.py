@@ -281,3 +281,27 @@ TEMP_TOKEN_SUMMARY_SQL = f"""
 SELECT temp AS raw_temp, count(*) AS lines, count(DISTINCT source_file) AS files
 FROM readings WHERE NOT coalesce({_NUMBER_SQL}, false) GROUP BY temp
 """
+
+
+def late_indoor_lines_by_day(spark: SparkSession, base_dir: str,
+                             lateness_days: int = 8) -> DataFrame:
+    """Indoor lines with a temperature that landed too late to count in their
+    day's mean (on or after the day plus ``lateness_days`` at midnight), per
+    noted day: the lines, the sensors that sent them and the latest landing.
+    The streaming daily means drop exactly these lines."""
+    t = read_typed_readings(spark, base_dir).where(
+        is_indoor("out_in") & F.col("temp").isNotNull() & F.col("noted_day").isNotNull())
+    limit = F.date_add("noted_day", lateness_days).cast("timestamp_ntz")
+    return (t.where(F.col("landed_at") >= limit).groupBy("noted_day")
+            .agg(F.count(F.lit(1)).alias("late_lines"), F.countDistinct("device_id").alias("devices"),
+                 F.max("landed_at").alias("last_landed_at")))
+
+
+LATE_INDOOR_LINES_BY_DAY_SQL = f"""
+SELECT noted_day, count(*) AS late_lines, count(DISTINCT device_id) AS devices,
+       max(landed_at) AS last_landed_at
+FROM ({TYPED_READINGS_SQL}) t
+WHERE lower(out_in) = 'in' AND temp IS NOT NULL AND noted_day IS NOT NULL
+  AND landed_at >= CAST(noted_day + INTERVAL 8 DAY AS TIMESTAMP)
+GROUP BY noted_day
+"""
