@@ -73,3 +73,19 @@ def test_top_k_per_group_breaks_ties_by_date(spark):
                                "g string, d int, v double")
     got = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("d")], 2).orderBy("g", "rank").collect()
     assert [(r.g, r.d, r.rank) for r in got] == [("r", 1, 1), ("r", 2, 2), ("s", 1, 1)]
+
+
+def test_lengths_load_times_and_audits(spark):
+    import datetime as dt
+
+    from sensorloom.operators.loading import enforce_lengths, row_count_audit, with_loaded_at
+    df = spark.createDataFrame([("a" * 100 + "   ", "x"), ("a" * 101, "x"), (None, "y" * 11)],
+                               "device_id string, out_in string")
+    ok, bad = enforce_lengths(df, {"device_id": 100, "out_in": 10})
+    assert ok.count() == 1 and bad.count() == 2
+    at = dt.datetime(2026, 11, 30, 6, 0)
+    stamped = with_loaded_at(df, at).select("loaded_at").distinct().collect()
+    assert [r.loaded_at for r in stamped] == [at]
+    empty = spark.createDataFrame([], "x int")
+    audit = {r.table_name: r.row_count for r in row_count_audit({"full": df, "empty": empty}).collect()}
+    assert audit == {"full": 3, "empty": 0}
