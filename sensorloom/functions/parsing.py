@@ -81,10 +81,14 @@ def is_indoor(out_in: Column | str) -> Column:
     return F.coalesce(F.lower(_col(out_in)) == "in", F.lit(False))
 
 
+# White space trimmed from names: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def normalise_name(text: Column | str) -> Column:
     """Surrounding white space removed and lower-cased: the identity of a room
     or species that was typed in several ways."""
-    return F.lower(F.regexp_replace(_col(text), r"^\s+|\s+$", ""))
+    return F.lower(F.btrim(_col(text), F.lit(WHITE_SPACE)))
 
 
 def stored_length(text: Column | str) -> Column:

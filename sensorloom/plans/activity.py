@@ -124,31 +124,33 @@ FROM ({TYPED_READINGS_SQL}) t WHERE device_id IS NOT NULL GROUP BY device_id
 def room_moves(typed: DataFrame) -> DataFrame:
     """Moves of sensors between rooms, in time order (ties by room).
 
-    Each sensor's timeline is cut into clock hours.  Inside an hour a ``lag``
-    finds moves; a second window over one summary row per sensor and hour
-    compares each hour's first room with the previous active hour's last
-    room.  No task ever holds more than one sensor-hour of lines.  Repeated lines
-    follow each other in this order and never differ in room, so they need
-    no de-duplication.
+    Each sensor's timeline is cut into clock hours.  One window per
+    sensor-hour finds the moves inside it and marks its first and last rows;
+    a second window runs only over those marked rows (a few per sensor-hour)
+    and compares each hour's first room with the previous active hour's last
+    room.  No task ever holds more than one sensor-hour of lines, and the
+    full rows are shuffled and sorted once.  Repeated lines follow each other
+    in this order and never differ in room, so they need no de-duplication.
     """
     rows = (typed.where(F.col("device_id").isNotNull() & F.col("noted_at").isNotNull()
                         & F.col("location").isNotNull())
             .select("device_id", "noted_at", F.date_trunc("hour", "noted_at").alias("_hour"),
                     normalise_name("location").alias("room")))
     in_hour = Window.partitionBy("device_id", "_hour").orderBy("noted_at", "room")
-    inside = (rows.withColumn("from_room", F.lag("room").over(in_hour))
-              .where(F.col("from_room").isNotNull() & (F.col("from_room") != F.col("room")))
-              .select("device_id", F.col("noted_at").alias("moved_at"), "from_room",
-                      F.col("room").alias("to_room")))
-    hours = rows.groupBy("device_id", "_hour").agg(
-        F.min(F.struct("noted_at", "room")).alias("_first"),
-        F.max(F.struct("noted_at", "room")).alias("_last"))
-    by_hour = Window.partitionBy("device_id").orderBy("_hour")
-    across = (hours.withColumn("_prev_room", F.lag(F.col("_last.room")).over(by_hour))
-              .where(F.col("_prev_room").isNotNull() & (F.col("_prev_room") != F.col("_first.room")))
-              .select("device_id", F.col("_first.noted_at").alias("moved_at"),
-                      F.col("_prev_room").alias("from_room"), F.col("_first.room").alias("to_room")))
-    return inside.unionByName(across)
+    prev = F.lag("room").over(in_hour)
+    marked = rows.select(
+        "device_id", "noted_at", "_hour", "room", prev.alias("_prev"),
+        F.lag("room").over(in_hour).isNull().alias("_first"),
+        F.lead("room").over(in_hour).isNull().alias("_last"))
+    kept = marked.where(F.col("_first") | F.col("_last")
+                        | (F.col("_prev").isNotNull() & (F.col("_prev") != F.col("room"))))
+    by_sensor = (Window.partitionBy("device_id").orderBy("_hour", "noted_at", "room", "_last")
+                 .rowsBetween(Window.unboundedPreceding, -1))
+    before = F.last(F.when(F.col("_last"), F.col("room")), ignorenulls=True).over(by_sensor)
+    from_room = F.when(F.col("_first"), before).otherwise(F.col("_prev"))
+    moves = kept.select("device_id", F.col("noted_at").alias("moved_at"),
+                        from_room.alias("from_room"), F.col("room").alias("to_room"))
+    return moves.where(F.col("from_room").isNotNull() & (F.col("from_room") != F.col("to_room")))
 
 
 def device_room_moves(spark: SparkSession, base_dir: str) -> DataFrame:
