@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions import is_indoor
-from sensorloom.operators.quantiles import exact_quantiles, null_safe_join
+from sensorloom.operators.quantiles import (exact_quantiles, null_safe_join,
+                                            quantiles_from_counts, value_counts)
 from sensorloom.operators.ranking import top_k, top_k_per_group
 from sensorloom.sources.readings import typed_readings
 from sensorloom.sources.tables import read_table
@@ -230,18 +231,23 @@ def approx_quantiles_by_location(spark: SparkSession, base_dir: str,
 
 
 def percentile_trim_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each room's own 5th-95th percentile band and how many indoor rows it keeps."""
+    """Each room's own 5th-95th percentile band and how many indoor rows it keeps.
+
+    Kept rows are counted from the per-(room, temperature) counts the band is
+    computed from, so the band never joins back to the raw rows: the join is
+    one row per distinct temperature of a room, however hot the room."""
     indoor = read_typed_readings(spark, base_dir).where(is_indoor("out_in")) \
         .select("location", "temp")
-    band = exact_quantiles(indoor, "temp", [TRIM_LOW, TRIM_HIGH], ["location"],
-                           names=["lo", "hi"], count_col=None)
-    counted = (null_safe_join(indoor, band, ["location"], "left")
-               .groupBy("location")
-               .agg(F.max("lo").alias("lo"), F.max("hi").alias("hi"),
-                    F.count(F.lit(1)).alias("indoor_rows"),
-                    F.count(F.when(F.col("temp").between(F.col("lo"), F.col("hi")), 1))
-                    .alias("kept_rows")))
-    return counted.where(F.col("lo").isNotNull())
+    pairs = value_counts(indoor, "temp", ["location"])
+    band = quantiles_from_counts(pairs, [TRIM_LOW, TRIM_HIGH], ["location"],
+                                 names=["lo", "hi"], count_col=None)
+    kept = (null_safe_join(pairs, band, ["location"])
+            .where(F.col("_v").between(F.col("lo"), F.col("hi")))
+            .groupBy("location").agg(F.sum("_c").alias("kept_rows")))
+    rows = indoor.groupBy("location").agg(F.count(F.lit(1)).alias("indoor_rows"))
+    out = null_safe_join(null_safe_join(band, rows, ["location"]), kept, ["location"], "left")
+    return out.select("location", "lo", "hi", "indoor_rows",
+                      F.coalesce("kept_rows", F.lit(0)).cast("long").alias("kept_rows"))
 
 
 PERCENTILE_TRIM_BY_LOCATION_SQL = f"""
