@@ -343,3 +343,9 @@ SELECT device_id, noted_day, count(*) AS lines, count(temp) AS valid, min(temp)
 FROM ({TYPED_READINGS_SQL}) t WHERE device_id IS NOT NULL AND noted_day IS NOT NULL
 GROUP BY device_id, noted_day
 """
+
+
+APPROX_TOP_ROOMS_SQL = """
+SELECT room_id AS room, count(*) AS lines FROM readings WHERE room_id IS NOT NULL
+GROUP BY room_id ORDER BY lines DESC, room LIMIT 10
+"""
