@@ -18,22 +18,27 @@ from sensorloom.session import checkpoint_dir
 
 
 def with_consecutive_ids(df: DataFrame, order: Sequence[Column], id_col: str,
-                         start: Column | int = 0, partitions: int | None = None) -> DataFrame:
+                         start: Column | int = 0, partitions: int | None = None,
+                         checkpoint: bool = True) -> DataFrame:
     """Add ``id_col`` = ``start`` + zero-based position of the row in ``order``.
 
     ``order`` should be a total order (end it with a unique column); rows that
     tie completely are interchangeable.  The numbered frame is checkpointed to
     the shared checkpoint folder, so the counts and the local numbers are read
-    from one fixed layout even if executors are lost and tasks rerun.
+    from one fixed layout even if executors are lost and tasks rerun.  When
+    ``df`` reads files written earlier (so every recomputation sees the same
+    rows in the same splits, and the range partitioner samples them the same
+    way), ``checkpoint=False`` skips that extra write.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     local = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
              .withColumn("_pid", F.spark_partition_id())
              .withColumn("_local", F.monotonically_increasing_id()
                          - F.shiftleft(F.col("_pid").cast("long"), 33)))
-    local = local.checkpoint(eager=True)
+    if checkpoint:
+        checkpoint_dir(spark)
+        local = local.checkpoint(eager=True)
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_pid",
