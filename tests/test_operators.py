@@ -56,13 +56,14 @@ def test_exact_quantiles_single_value_and_empty(spark):
     assert exact_quantiles(none, "v", [0.5], ["g"]).count() == 0
 
 
-@pytest.mark.parametrize("partitions", [1, 5])
-def test_consecutive_ids_follow_order(spark, partitions):
+@pytest.mark.parametrize("partitions,checkpoint", [(1, True), (5, True), (5, False)])
+def test_consecutive_ids_follow_order(spark, partitions, checkpoint):
     rnd = random.Random(1)
     rows = [(i, rnd.choice([None, "a", "b", "c"]), rnd.randint(0, 9)) for i in range(500)]
     df = spark.createDataFrame(rows, "id long, k string, d int")
     order = [F.col("d").asc_nulls_last(), F.col("k").asc_nulls_last(), F.col("id")]
-    got = with_consecutive_ids(df, order, "new", start=1000, partitions=partitions).collect()
+    got = with_consecutive_ids(df, order, "new", start=1000, partitions=partitions,
+                               checkpoint=checkpoint).collect()
     expected = sorted(rows, key=lambda r: (r[2], r[1] is None, r[1] or "", r[0]))
     by_id = {r["id"]: r["new"] for r in got}
     assert [by_id[r[0]] for r in expected] == list(range(1000, 1500))
