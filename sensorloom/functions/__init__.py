@@ -5,6 +5,7 @@ from sensorloom.functions.parsing import (
     DAY_FIRST_TIME,
     DECIMAL_NUMBER,
     MISSING_VALUE_TOKENS,
+    equals_ignoring_case,
     is_bad_number,
     is_indoor,
     is_missing_token,
@@ -20,6 +21,7 @@ __all__ = [
     "DAY_FIRST_TIME",
     "DECIMAL_NUMBER",
     "MISSING_VALUE_TOKENS",
+    "equals_ignoring_case",
     "format_2dp",
     "format_date",
     "is_bad_number",

@@ -76,9 +76,15 @@ def side_of(out_in: Column | str) -> Column:
     return F.when(low == "in", "in").when(low == "out", "out").otherwise("other")
 
 
+def equals_ignoring_case(text: Column | str, value: str) -> Column:
+    """True when the lower-cased text equals ``value`` exactly (no trimming);
+    NULL gives False."""
+    return F.coalesce(F.lower(_col(text)) == value.lower(), F.lit(False))
+
+
 def is_indoor(out_in: Column | str) -> Column:
     """Indoor when the lower-cased text equals exactly 'in'; NULL is not indoor."""
-    return F.coalesce(F.lower(_col(out_in)) == "in", F.lit(False))
+    return equals_ignoring_case(out_in, "in")
 
 
 # White space trimmed from names: space, tab, line feed, vertical tab, form feed, return.

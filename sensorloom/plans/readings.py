@@ -21,6 +21,7 @@ from sensorloom.functions import is_indoor
 from sensorloom.operators.quantiles import (exact_quantiles, null_safe_join,
                                             quantiles_from_counts, value_counts)
 from sensorloom.operators.ranking import top_k, top_k_per_group
+from sensorloom.operators.trimming import percentile_trim
 from sensorloom.sources.readings import typed_readings
 from sensorloom.sources.tables import read_table
 
@@ -70,10 +71,7 @@ def clean_indoor(typed: DataFrame, low: float = TRIM_LOW, high: float = TRIM_HIG
     """Indoor typed readings inside the exact ``[low, high]`` percentile band
     of all indoor temperatures; bounds inclusive and unrounded.  ``carry``
     names extra typed columns to keep."""
-    indoor = typed.where(is_indoor("out_in"))
-    band = exact_quantiles(indoor, "temp", [low, high], names=["_lo", "_hi"], count_col=None)
-    kept = (indoor.crossJoin(F.broadcast(band))          # one row
-            .where(F.col("temp").between(F.col("_lo"), F.col("_hi"))))
+    kept = percentile_trim(typed.where(is_indoor("out_in")), "temp", low, high)
     return kept.select("device_id", "temp", F.col("noted_day").alias("noted_date"),
                        "location", "out_in", *carry)
 
@@ -94,10 +92,16 @@ FROM indoor, band WHERE temp BETWEEN lo AND hi
 # --------------------------------------------------------------------------
 # daily means and ranked days
 
+def daily_mean(df: DataFrame, date_col: str, value_col: str, out_col: str = "avg_temp") -> DataFrame:
+    """Mean of ``value_col`` per non-null ``date_col``; rows with a NULL day
+    form no group."""
+    return (df.where(F.col(date_col).isNotNull())
+            .groupBy(date_col).agg(F.avg(value_col).alias(out_col)))
+
+
 def daily_means(clean: DataFrame) -> DataFrame:
     """Mean temperature per non-null calendar day."""
-    return (clean.where(F.col("noted_date").isNotNull())
-            .groupBy("noted_date").agg(F.avg("temp").alias("avg_temp")))
+    return daily_mean(clean, "noted_date", "temp")
 
 
 def hottest(days: DataFrame, k: int = TOP_DAYS) -> DataFrame:

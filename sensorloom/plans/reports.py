@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions import format_2dp, format_date
 from sensorloom.operators.ranking import top_k, with_consecutive_ids
+from sensorloom.operators.trimming import filter_recent
 from sensorloom.plans.calendar import RECENT_DAYS, RUN_DATE
 from sensorloom.sources.tables import read_table
 
@@ -26,15 +27,17 @@ def _cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "temperature_filtered")
 
 
-def _summary_aggs():
-    return [F.count(F.lit(1)).alias("row_count"), F.avg("temp").alias("mean_temp"),
-            F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"),
-            F.countDistinct("noted_date").alias("distinct_days")]
+def _summary_aggs(value_col: str = "temp", date_col: str = "noted_date"):
+    return [F.count(F.lit(1)).alias("row_count"), F.avg(value_col).alias("mean_temp"),
+            F.min(value_col).alias("min_temp"), F.max(value_col).alias("max_temp"),
+            F.countDistinct(date_col).alias("distinct_days")]
 
 
-def summary(df: DataFrame) -> DataFrame:
-    """Exactly one row; an empty input gives zero counts and NULL statistics."""
-    return df.agg(*_summary_aggs())
+def summary(df: DataFrame, value_col: str = "temp", date_col: str = "noted_date") -> DataFrame:
+    """Row count (NULLs and repeats included), mean, minimum and maximum of
+    ``value_col`` and distinct non-null ``date_col`` values: exactly one row;
+    an empty input gives zero counts and NULL statistics."""
+    return df.agg(*_summary_aggs(value_col, date_col))
 
 
 def newest_first(df: DataFrame) -> list:
@@ -51,8 +54,7 @@ def recent(df: DataFrame, as_of: dt.date | str = RUN_DATE, days: int = RECENT_DA
 
     The bound folds to a date literal, so the Parquet scan can skip row groups
     (and date partitions, for a table partitioned by ``noted_date``)."""
-    bound = F.date_sub(F.lit(as_of).cast("date"), days)
-    return df.where(F.col("noted_date") >= bound)
+    return filter_recent(df, "noted_date", days, as_of)
 
 
 def full_history_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -90,3 +90,29 @@ def test_lengths_load_times_and_audits(spark):
     empty = spark.createDataFrame([], "x int")
     audit = {r.table_name: r.row_count for r in row_count_audit({"full": df, "empty": empty}).collect()}
     assert audit == {"full": 3, "empty": 0}
+
+
+def test_percentile_trim_per_group_matches_brute_force(spark):
+    from sensorloom.operators.trimming import percentile_trim
+    rows = _rows(seed=11, n=3000)
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = sorted((r.g or "", r.v) for r in percentile_trim(df, "v", 0.05, 0.95, ["g"]).collect())
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    bands = {g: (_brute(vals, 0.05), _brute(vals, 0.95)) for g, vals in groups.items()}
+    expected = sorted((g or "", v) for g, v in rows
+                      if v is not None and bands[g][0] <= v <= bands[g][1])
+    assert got == expected
+
+
+def test_filter_recent_keeps_bound_and_future(spark):
+    import datetime as dt
+
+    from sensorloom.operators.trimming import filter_recent
+    days = [dt.date(2026, 11, 22), dt.date(2026, 11, 23), dt.date(2026, 11, 30),
+            dt.date(2026, 12, 31), None]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    kept = sorted(r.d for r in filter_recent(df, "d", 7, "2026-11-30").collect())
+    assert kept == [dt.date(2026, 11, 23), dt.date(2026, 11, 30), dt.date(2026, 12, 31)]
