@@ -54,3 +54,13 @@ def test_landed_documents_feed_the_pet_job(spark):
     docs = landed_documents(spark, str(folder)).withColumn("doc_id", F.monotonically_increasing_id())
     rows = pet_rows(checked_pet_documents(docs)).collect()
     assert sorted(r.name for r in rows) == ["Ada", "Bo", "Rex"]
+
+
+def test_table_scan_by_path_and_catalog_name(spark, sf_small):
+    from sensorloom.sources.tables import table_path, table_scan
+    path = table_path(sf_small, "temperature_filtered")
+    by_path = table_scan(spark, path, ["id", "noted_date"])
+    assert by_path.columns == ["id", "noted_date"]
+    by_path.createOrReplaceTempView("cleaned_readings_view")
+    by_name = table_scan(spark, "cleaned_readings_view", ["id"])
+    assert by_name.count() == by_path.count() > 0
