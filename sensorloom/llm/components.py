@@ -19,6 +19,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     checkpoint_dir(links.sparkSession)
     ordered = lambda a, b: [F.greatest(a, b).alias("node"), F.least(a, b).alias("to")]
     links = links.where("a <> b").select(*ordered("a", "b")).distinct().checkpoint()
+    digest = lambda rows: rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first()
+    before = digest(links)
     while True:
         both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
         least = both.groupBy("node").agg(F.least(F.min("to"), F.first("node")).alias("least"))
@@ -28,7 +30,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         lowest = above.groupBy("node").agg(F.min("to").alias("least"))
         moved = (above.join(lowest, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
                  .unionByName(lowest.select("node", F.col("least").alias("to"))).where("node <> to").distinct().checkpoint())
-        if moved.count() == links.count() and moved.exceptAll(links).isEmpty():
+        if (after := digest(moved)) == before:
             ends = moved.select("to").distinct().select(F.col("to").alias("node"), F.col("to").alias("component"))
             return moved.select("node", F.col("to").alias("component")).unionByName(ends)
-        links = moved
+        links, before = moved, after

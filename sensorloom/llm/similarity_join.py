@@ -7,8 +7,8 @@ of the frequent ones only combinations of ``SHARED`` are keys.  Candidates whose
 coarse histograms already differ too much are dropped, all others are verified on the texts.
 
 Large groups of near copies would give a pair for each two members.  Therefore every
-document is first compared with the smallest one under each of its keys; after that only
-documents that are still in different components are paired.
+document is first compared with the ``FIRSTS`` documents that come first under most of its
+keys; after that only documents that are still in different components are paired.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorloom.llm.components import smallest_reachable
@@ -35,6 +35,9 @@ SHARED = 2
 #: Prefixes that a shingle may be in and still be a key by itself.
 RARE = 12
 
+#: Documents that each one is compared with before others are paired.
+FIRSTS = 2
+
 #: Common shingles known to all tasks (8 bytes each).  They only set the order: with more
 #: of them the index gets smaller, never the result different.
 COMMON = 500_000
@@ -162,8 +165,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .where("prefixes > 1"))
     index = index.join(spread, "shingle").checkpoint()
 
-    # Every document against the first one under each key: this joins groups of copies.
-    firsts = index.where("key <> first").select(F.col("first").alias("a"), F.col("key").alias("b"))
+    # This joins groups of copies: they have most of their keys from the same few documents.
+    most = Window.partitionBy("key").orderBy(F.desc("keys"), "first")
+    firsts = (index.where("key <> first").groupBy("key", "first").agg(F.count(F.lit(1)).alias("keys"))
+              .withColumn("nth", F.row_number().over(most)).where(F.col("nth") <= FIRSTS)
+              .select(F.col("first").alias("a"), F.col("key").alias("b")))
     links = similar_pairs(firsts, docs, sets, words, percent).checkpoint()
     groups = smallest_reachable(links)
 
