@@ -160,7 +160,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = described_sets(docs, words, percent).checkpoint()
     equal = sets.where("n > 0").groupBy("n", "set_id").agg(F.min("key").alias("same"))
     index = (sets.where("size(prefix) > 0").join(equal.select(F.col("same").alias("key")), "key", "left_semi")
-             .select("key", F.explode("prefix").alias("shingle")))
+             .select("key", "n", F.posexplode("prefix").alias("at", "shingle"))
+             # Found by a set that is no smaller, a set needs only this part of its prefix.
+             .select("key", "n", "shingle", F.expr(
+                 f"at < n - ceil({2 * percent} * n / {100 + percent}BD) + {SHARED}").alias("findable")))
     spread = (index.groupBy("shingle").agg(F.count(F.lit(1)).alias("prefixes"), F.min("key").alias("first"))
               .where("prefixes > 1"))
     index = index.join(spread, "shingle").checkpoint()
@@ -174,18 +177,22 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = smallest_reachable(links)
 
     grouped = (index.join(groups.withColumnRenamed("node", "key"), "key", "left")
-               .select("shingle", "key", "prefixes", F.coalesce("component", "key").alias("component")))
+               .select("shingle", "key", "n", "findable", "prefixes", F.coalesce("component", "key").alias("component")))
     mixed = (grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("shingle"))
     open_keys = grouped.join(mixed, "shingle")
-    rare = open_keys.where(F.col("prefixes") <= RARE).select(F.array("shingle").alias("by"), "key", "component")
-    often = (open_keys.where(F.col("prefixes") > RARE).groupBy("key", "component")
-             .agg(F.array_sort(F.collect_set("shingle")).alias("all"))
-             .select("key", "component", "all", F.posexplode("all").alias("at", "one"))
-             .select("key", "component", "one", F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("other"))
-             .select(F.array("one", "other").alias("by"), "key", "component"))
+    whose = ["key", "n", "component"]
+    rare = open_keys.where(F.col("prefixes") <= RARE).select(F.array("shingle").alias("by"), *whose, "findable")
+    often = (open_keys.where(F.col("prefixes") > RARE).groupBy(*whose)
+             .agg(F.array_sort(F.collect_set(F.struct("shingle", "findable"))).alias("all"))
+             .select(*whose, "all", F.posexplode("all").alias("at", "one"))
+             .select(*whose, "one", F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("other"))
+             .select(F.array("one.shingle", "other.shingle").alias("by"), *whose,
+                     (F.col("one.findable") & F.col("other.findable")).alias("findable")))
     keys = rare.unionByName(often)
-    pairs = (keys.alias("x").join(keys.alias("y"), "by").where("x.key < y.key and x.component <> y.component")
+    pairs = (keys.where("findable").alias("x").join(keys.alias("y"), "by")
+             .where("struct(x.n, x.key) < struct(y.n, y.key) and x.component <> y.component")
+             .where(f"100 * x.n >= {percent} * y.n")
              .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")))
     links = links.unionByName(similar_pairs(pairs, docs, sets, words, percent))
     groups = smallest_reachable(links)
