@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # Day-first sensor time: day, month, hour and minute with one or two digits,
 # a four-digit year, nothing before or after ("7-6-2026 2:15", "07-06-2026 02:15").
-DAY_FIRST_TIME = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+DAY_FIRST_TIME = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # Spreadsheet missing-value tokens that mean "no reading" (the default NA
 # strings of the pandas CSV reader); the empty string is handled with them.

@@ -190,7 +190,9 @@ def json_records(df: DataFrame, key: str = "id") -> DataFrame:
         if t == "date":
             cols.append(format_date(f.name).alias(f.name))
         elif t.startswith("timestamp"):
-            cols.append(F.date_format(f.name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias(f.name))
+            text = F.col(f.name).cast("string")  # as on the clock, whatever the session time zone
+            cols.append(F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."),
+                                 F.rpad(F.substring(text, 21, 6), 6, "0")).alias(f.name))
         else:
             cols.append(F.col(f.name))
     record = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

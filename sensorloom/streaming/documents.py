@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from sensorloom.plans.foods import checked_food_documents, food_rows
 from sensorloom.plans.pets import checked_pet_documents, pet_rows
-from sensorloom.streaming.readings import batch_folder, run_stream
+from sensorloom.streaming.readings import LONGEST_FILE_AGE, batch_folder, run_stream
 
 FETCH_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("url", T.StringType()),
@@ -26,7 +26,8 @@ FETCH_SCHEMA = T.StructType([
 
 def fetched_documents_stream(spark: SparkSession, landing_dir: str,
                              files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FETCH_SCHEMA).option("recursiveFileLookup", "true")
+    reader = (spark.readStream.schema(FETCH_SCHEMA).option("recursiveFileLookup", "true")
+              .option("maxFileAge", LONGEST_FILE_AGE))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir).select(*FETCH_SCHEMA.fieldNames())

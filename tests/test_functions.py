@@ -20,6 +20,7 @@ def test_day_first_times(spark):
         ("2026-07-08 09:30", None),
         ("15/08/2026 11:20", None),
         ("bad-date", None),
+        ("07-06-2026 02:15\n", None),
         ("", None),
         (None, None),
     ]
