@@ -8,12 +8,13 @@ the best downwards and opens no path that it does not need.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import math
 import os
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,10 @@ OUTPUT_CHARS = 2_000_000
 
 _KNOWN_WORDS, _KNOWN_LENGTH = 500_000, 32
 
+#: Words that this process has segmented, by vocabulary and number of segmentations; the
+#: tasks that one Python worker runs in turn share them.
+_known: dict[tuple[str, int], dict[str, tuple[bytes, int, tuple[int, ...]]]] = {}
+
 
 @dataclass
 class Vocabulary:
@@ -45,7 +50,6 @@ class Vocabulary:
     scores: dict[str, tuple[int, int]]
     byte_ids: list[int]
     byte_score: int
-    known: dict[str, tuple[bytes, int, tuple[int, ...]]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         # Every beginning of a piece, with the piece's ids and score if it is one itself.
@@ -53,13 +57,11 @@ class Vocabulary:
         self.begun |= {piece: ((i,), score) for piece, (i, score) in self.scores.items()}
         self.bytes_of = {i: piece.replace(BLANK, " ").encode() for piece, (i, _) in self.scores.items()}
         self.bytes_of |= {i: bytes([value]) for value, i in enumerate(self.byte_ids)}
+        self.name = hashlib.sha256(repr((sorted(self.scores.items()), self.byte_ids, self.byte_score)).encode()).hexdigest()
         # Words can be segmented on their own when blanks only begin pieces.
         inside = any(BLANK in piece.lstrip(BLANK) or "\n" in piece for piece in self.scores)
         self.parts = re.compile(f"[^{BLANK}]+|{BLANK}" if inside else rf" *[^ \n{BLANK}]+| +|\n|{BLANK}")
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}}
-
     def in_bytes(self, char: str) -> tuple[int, ...]:
         return tuple(self.byte_ids[b] for b in char.encode())
 
@@ -116,9 +118,10 @@ class Vocabulary:
         ways = self.segmentations(part, n)
         result = (np.array(ways[0][1], np.int32).tobytes(), ways[0][0], tuple(ways[0][0] - s for s, _ in ways[1:]))
         if len(part) <= _KNOWN_LENGTH:
-            if len(self.known) >= _KNOWN_WORDS:
-                self.known.clear()
-            self.known[part] = result
+            known = _known.setdefault((self.name, n), {})
+            if len(known) >= _KNOWN_WORDS:
+                known.clear()
+            known[part] = result
         return result
 
     def encode(self, text: str, n: int = N_BEST) -> tuple[np.ndarray, list[float]]:
@@ -128,7 +131,7 @@ class Vocabulary:
         """
         if not text:
             return np.empty(0, np.int32), [0.0]
-        known = self.known
+        known = _known.setdefault((self.name, n), {})
         parts = [known.get(p) or self.part(p, n) for p in self.parts.findall(" " + text)]
         # A way among the n best differs from the best only by the n - 1 cheapest changes.
         changes: dict[int, list[int]] = {}
