@@ -54,6 +54,7 @@ def template_words(text: Column) -> Column:
     text = F.regexp_replace(text, rf"([0-9]+)(\s*)({units})\b", f"$1 {_UNIT}$3")
     text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(?=[0-9])", _NUMBER)
     text = F.regexp_replace(text, r"(?<=[\p{Ll},] )(?=\p{Lu}\p{Ll})", _NAME)
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{M}\p{N}\x03])(?=\p{Lu}\p{Ll})", _OPENING)
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}\x01-\x04]+"), lambda w: w != "")
 
 

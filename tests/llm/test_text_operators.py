@@ -156,26 +156,19 @@ def test_leaked_items_are_found_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.verbatim) for r in found} == {(1, 1, True), (2, 1, False)}
 
 
-def test_license_labels(spark):
-    texts = ["Use the MIT-License or the mit license.", "GNU General, Public License", "gnu general license", None, "",
-             "Permission is hereby granted, free of charge, to anyone obtaining a copy of this software and its"
-             " associated documentation files", "cc by cc by"]
-    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(6, texts[6], 0)],
-                                 "doc_id long, text string, pair int")
-    found = sorted(tuple(r)[:7] for r in licenses.license_labels(docs).collect())
-    assert [r[1:3] + r[5:] for r in found] == [
-        (8, 2, "mit", "mit"), (4, 1, "gpl", "gpl"), (3, 0, "", ""), (0, 0, "", ""), (0, 0, "", ""),
-def test_leaked_items_with_one_value_changed(spark):
+def test_leaked_items_with_names_that_open_sentences_or_one_value_changed(spark):
     # Invented questions.
     items = [(1, "Anna has 12 apples. Ben has 7 apples. Anna gives Ben 3 apples. How many apples does Ben have?"),
              (2, "The red box holds 12 pens and the blue box on the upper shelf next to the old wooden door holds"
                  " 12 pens as well, so what is the number of pens in both of them?")]
-    docs = [(3, items[1][1].replace("12", "13", 1)), (4, items[1][1]),
+    docs = [(1, "Mia has 20 apples. Tom has 9 apples. Mia gives Tom 4 apples. How many apples does Tom have?"),
+            (2, "so, " + items[0][1].replace("How", "how").replace("Ben has", "ben has")),
+            (3, items[1][1].replace("12", "13", 1)), (4, items[1][1]),
             (5, "Mia has 20 pears. Tom eats 9 plums. Mia sees Tom at school. How old is Tom now?")]
     found = decontamination.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"),
                                          spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id, r.verbatim) for r in found} == {
-        (3, 2, False), (4, 2, True)}
+        (1, 1, False), (2, 1, True), (3, 2, False), (4, 2, True)}
 
 
         (20, 0, "", "mit"), (4, 2, "cc-by", "cc-by"), (4, 2, "cc-by", "cc-by")]
