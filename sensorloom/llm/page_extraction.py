@@ -34,6 +34,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 #: Elements whose text is never shown.
 HIDDEN = frozenset("script style template head title svg math iframe object".split())
 
+#: Elements that may stand in the head of a page; any other, and any text, ends it.
+OF_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+
 #: Elements and roles that say what a part of a page is for.
 SECTIONS = frozenset("article main nav aside header footer form section dialog noscript table".split())
 
@@ -79,6 +82,8 @@ class _Blocks(HTMLParser):
         return tuple(sorted(found))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in OF_HEAD and self.in_head():
+            self.leave("head", until=("template",))
         if tag == "br":
             self.pieces.append(" ")
         if tag not in INLINE:
@@ -91,6 +96,9 @@ class _Blocks(HTMLParser):
             marks = " ".join(named.get(k) or "" for k in ("class", "id", "role", "itemprop")).lower()
             self.open.append((tag, tuple(sorted(set(_MARKS.findall(marks)))), "data-main" in named))
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID and tag not in HIDDEN:
@@ -110,6 +118,8 @@ class _Blocks(HTMLParser):
         self.leave(tag, until=() if tag not in INLINE else ("p", "div", "td", "li", "article"))
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.leave("head")
         if not any(tag in HIDDEN for tag, _, _ in self.open):
             self.pieces.append(data)
             if any(tag == "a" for tag, _, _ in self.open):

@@ -215,3 +215,7 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.toxicity(docs, labels).collect() == []
     assert decontamination.leaked_items(docs, docs.withColumnRenamed("doc_id", "item_id")).collect() == []
+    for rest in ("<body>" + page, page, "</head><body>" + page):
+        head = "<html><head><meta charset=utf-8><title>Title</title><style>p {}</style><noscript><p>Hint</p></noscript>"
+        assert field.main_text(head + rest, {}) == "A & B\n\nOne two three\n\nFour."
+    assert [b.text for b in page_extraction.page_blocks("<head><title>Title</title>\nPlain text")] == ["Plain text"]
