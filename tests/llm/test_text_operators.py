@@ -184,14 +184,15 @@ def test_toxicity_is_learned_and_seen_through_disguise(spark):
     docs = [(i, text(toxic)) for i, toxic in labels] + [
         (1000, "la mo gr0bn1k ti"), (1001, "la p l o n k e r mo"), (1002, "la mo ti"), (1003, None), (1004, ""),
         (1005, "mo la a g r o b n i k"), (1006, "ti r a p l 0 n k e r mo"), (1007, "la t i r e s u n e mo"),
-        (1008, "la mo-grobnik ti"), (1009, "la mo,pl0nker"), (1010, "re l'grobnik"), (1011, "su/plonker/mo"), (1012, "la-mo,ti/re")]
+        (1008, "la mo-grobnik ti"), (1009, "la mo,pl0nker"), (1010, "re l'grobnik"), (1011, "su/plonker/mo"), (1012, "la-mo,ti/re"),
+        (1013, f"la gr{'o' * 90}bnik"), (1014, f"mo pl{'.' * 90}onker"), (1015, "la" * 5000 + "1")]
     found = {r.doc_id: r for r in toxicity.toxicity(
         spark.createDataFrame(docs, "doc_id long, text string"),
         spark.createDataFrame(labels, "doc_id long, toxic int")).collect()}
     held_out = [found[i].predicted == toxic for i, toxic in labels if found[i].held_out]
     assert len(held_out) > 50 and all(held_out)
     assert [found[i].predicted for i in range(1000, 1005)] == [1, 1, 0, 0, 0]
-    assert [found[i].predicted for i in range(1005, 1013)] == [1, 1, 0, 1, 1, 1, 1, 0]
+    assert [found[i].predicted for i in range(1005, 1016)] == [1, 1, 0, 1, 1, 1, 1, 0, 1, 1, 0]
 
 
 def test_page_extraction_on_pages_that_were_not_learned():
