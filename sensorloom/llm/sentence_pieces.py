@@ -27,7 +27,7 @@ from sensorloom.sources.tables import read_table
 #: The sign that stands for a blank in pieces.
 BLANK = "▁"
 
-#: Segmentations of each text that are scored.
+#: Segmentations of each text that are returned.
 N_BEST = 2
 
 #: Scores are counted in millionths, so that equal paths have equal sums.
@@ -40,7 +40,7 @@ _KNOWN_WORDS, _KNOWN_LENGTH = 500_000, 32
 
 #: Words that this process has segmented, by vocabulary and number of segmentations; the
 #: tasks that one Python worker runs in turn share them.
-_known: dict[tuple[str, int], dict[str, tuple[bytes, int, tuple[int, ...]]]] = {}
+_known: dict[tuple[str, int], dict[str, tuple[bytes, int, tuple[int, ...], tuple[bytes, ...]]]] = {}
 
 
 @dataclass
@@ -113,10 +113,11 @@ class Vocabulary:
             found.append((-int(whole), ids))
         return found
 
-    def part(self, part: str, n: int) -> tuple[bytes, int, tuple[int, ...]]:
-        """The best ids and their score, and how much worse the next segmentations are."""
+    def part(self, part: str, n: int) -> tuple[bytes, int, tuple[int, ...], tuple[bytes, ...]]:
+        """The best ids and their score, how much worse the next segmentations are, and their ids."""
         ways = self.segmentations(part, n)
-        result = (np.array(ways[0][1], np.int32).tobytes(), ways[0][0], tuple(ways[0][0] - s for s, _ in ways[1:]))
+        best, *others = (np.array(ids, np.int32).tobytes() for _, ids in ways)
+        result = best, ways[0][0], tuple(ways[0][0] - s for s, _ in ways[1:]), tuple(others)
         if len(part) <= _KNOWN_LENGTH:
             known = _known.setdefault((self.name, n), {})
             if len(known) >= _KNOWN_WORDS:
@@ -124,24 +125,32 @@ class Vocabulary:
             known[part] = result
         return result
 
-    def encode(self, text: str, n: int = N_BEST) -> tuple[np.ndarray, list[float]]:
-        """The ids of the best segmentation and the scores of the ``n`` best of the whole text.
+    def encode(self, text: str, n: int = N_BEST) -> tuple[np.ndarray, list[float], list[np.ndarray]]:
+        """The ids of the best segmentation, the scores of the ``n`` best, and the ids of the others.
 
         The text is taken to begin with a blank, as words do.  An empty text has no pieces.
         """
         if not text:
-            return np.empty(0, np.int32), [0.0]
+            return np.empty(0, np.int32), [0.0], []
         known = _known.setdefault((self.name, n), {})
         parts = [known.get(p) or self.part(p, n) for p in self.parts.findall(" " + text)]
         # A way among the n best differs from the best only by the n - 1 cheapest changes.
         changes: dict[int, list[int]] = {}
         for loss, at in heapq.nsmallest(n - 1, ((loss, i) for i, p in enumerate(parts) for loss in p[2])):
             changes.setdefault(at, [0]).append(loss)
-        losses = [0]
-        for own in changes.values():
-            losses = heapq.nsmallest(n, (a + b for a in losses for b in own))
-        score = sum(p[1] for p in parts)
-        return np.frombuffer(b"".join([p[0] for p in parts]), np.int32), [(score - loss) / SCALE for loss in losses]
+        # Each way: how much worse it is, and which part takes which of its other segmentations.
+        ways: list[tuple[int, tuple[tuple[int, int], ...]]] = [(0, ())]
+        for at, own in changes.items():
+            ways = heapq.nsmallest(n, ((loss + more, (*changed, (at, k)) if k else changed)
+                                       for loss, changed in ways for k, more in enumerate(own)))
+        score, ids = sum(p[1] for p in parts), [p[0] for p in parts]
+        found = []
+        for _, changed in ways:
+            whole = ids.copy() if changed else ids
+            for at, k in changed:
+                whole[at] = parts[at][3][k - 1]
+            found.append(np.frombuffer(b"".join(whole), np.int32))
+        return found[0], [(score - loss) / SCALE for loss, _ in ways], found[1:]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a list of ids."""
@@ -170,23 +179,31 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BE
     """The pieces of every document.
 
     ``ids`` is the best segmentation, ``scores`` has the log probabilities of the
-    ``n_best`` best ones (fewer if there are no more), and ``restored`` tells whether
-    decoding gives back the text.  A null text has null ids, an empty one none.  Every
+    ``n_best`` best ones (fewer if there are no more), ``other_ids`` the ids of those after
+    the best, and ``restored`` tells whether decoding gives back the text.  A null text has null ids, an empty one none.  Every
     row is encoded by itself; columns other than id and text are not read.
     """
+    def lists(values: pa.Array | list[np.ndarray], sizes: list[int], missing: list[bool] | None = None) -> pa.ListArray:
+        if isinstance(values, list):
+            values = pa.array(np.concatenate([np.empty(0, np.int32), *values]))
+        starts = pa.array(np.cumsum([0, *sizes]).astype(np.int32))
+        return pa.ListArray.from_arrays(starts, values, mask=None if missing is None else pa.array(missing, pa.bool_()))
+
     def encode_part(part: pa.RecordBatch) -> pa.RecordBatch:
         texts = part["text"].to_pylist()
         found = [None if text is None else vocabulary.encode(text, n_best) for text in texts]
-        ids = [None if own is None else own[0] for own in found]
-        starts = np.cumsum([0] + [0 if own is None else len(own) for own in ids]).astype(np.int32)
+        missing = [own is None for own in found]
+        ids = [() if own is None else own[0] for own in found]
+        others = [[] if own is None else own[2] for own in found]
+        each = [own for of_text in others for own in of_text]
         return pa.RecordBatch.from_arrays([
             part["doc_id"],
-            pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate([np.empty(0, np.int32)] + [
-                own for own in ids if own is not None])), mask=pa.array([own is None for own in ids])),
+            lists([own for own in ids if len(own)], [len(own) for own in ids], missing),
             pa.array([None if own is None else own[1] for own in found], pa.list_(pa.float64())),
-            pa.array([None if own is None else vocabulary.decode(own.tolist()) == text
+            lists(lists(each, [len(own) for own in each]), [len(of_text) for of_text in others], missing),
+            pa.array([None if text is None else vocabulary.decode(own.tolist()) == text
                       for own, text in zip(ids, texts)], pa.bool_())],
-            names=["doc_id", "ids", "scores", "restored"])
+            names=["doc_id", "ids", "scores", "other_ids", "restored"])
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,8 +214,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BE
 
     kind = dict(docs.dtypes)[id_col]
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(encoded, f"doc_id {kind}, ids array<int>, scores array<double>, restored boolean")
-            .select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"), "scores", "restored"))
+            .mapInArrow(encoded, f"doc_id {kind}, ids array<int>, scores array<double>,"
+                                 " other_ids array<array<int>>, restored boolean")
+            .select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"), "scores", "other_ids",
+                    "restored"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -134,12 +134,21 @@ def test_segmentations_are_the_best_of_all_and_decode_to_the_text():
     whole = " ab ba aba".replace(" ", "▁")
     scores = [s * sentence_pieces.SCALE for s in vocabulary.encode("ab ba aba", 4)[1]]
     assert [round(s) for s in scores] == sorted(every(whole), reverse=True)[:4]
+    score_of = {i: score for i, score in vocabulary.scores.values()}
+    best, scores, others = vocabulary.encode("ab ba aba", 4)
+    assert len({tuple(ids.tolist()) for ids in (best, *others)}) == 4
+    for ids, score in zip((best, *others), scores, strict=True):
+        assert vocabulary.decode(ids.tolist()) == "ab ba aba"
+        assert sum(score_of[i] for i in ids.tolist()) == round(score * sentence_pieces.SCALE)
 
 
 def test_encoded_documents_decode_to_their_texts(docs):
     vocabulary = sentence_pieces.load_vocabulary(sentence_pieces.vocabulary_path())
     encoded = sentence_pieces.encode_documents(docs, vocabulary)
     assert encoded.where("not restored").isEmpty()
+    for row in encoded.where("ids is not null").collect():
+        assert len(row.other_ids) == len(row.scores) - 1 and row.ids not in row.other_ids
+        assert all(vocabulary.decode(ids) == vocabulary.decode(row.ids) for ids in row.other_ids)
     assert dict(sentence_pieces.decode_documents(encoded, vocabulary).collect()) == {r[0]: r[1] for r in rows()}
 
 
@@ -171,6 +180,15 @@ def test_leaked_items_with_names_that_open_sentences_or_one_value_changed(spark)
         (1, 1, False), (2, 1, True), (3, 2, False), (4, 2, True)}
 
 
+def test_license_labels(spark):
+    texts = ["Use the MIT-License or the mit license.", "GNU General, Public License", "gnu general license", None, "",
+             "Permission is hereby granted, free of charge, to anyone obtaining a copy of this software and its"
+             " associated documentation files", "cc by cc by"]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(6, texts[6], 0)],
+                                 "doc_id long, text string, pair int")
+    found = sorted(tuple(r)[:7] for r in licenses.license_labels(docs).collect())
+    assert [r[1:3] + r[5:] for r in found] == [
+        (8, 2, "mit", "mit"), (4, 1, "gpl", "gpl"), (3, 0, "", ""), (0, 0, "", ""), (0, 0, "", ""),
         (20, 0, "", "mit"), (4, 2, "cc-by", "cc-by"), (4, 2, "cc-by", "cc-by")]
     assert found[0][3:5] == (2, 6)
 
@@ -205,6 +223,10 @@ def test_page_extraction_on_pages_that_were_not_learned():
     assert right >= 180
     page = "<nav>Home</nav><article><h1>A &amp; B</h1><p>One<br>two  <b>three<p>Four.</article><footer>&copy; x</footer>"
     assert field.main_text(page, {}) == "A & B\n\nOne two three\n\nFour."
+    for rest in ("<body>" + page, page, "</head><body>" + page):
+        head = "<html><head><meta charset=utf-8><title>Title</title><style>p {}</style><noscript><p>Hint</p></noscript>"
+        assert field.main_text(head + rest, {}) == "A & B\n\nOne two three\n\nFour."
+    assert [b.text for b in page_extraction.page_blocks("<head><title>Title</title>\nPlain text")] == ["Plain text"]
     assert field.main_text(None, {}) == field.main_text("", {}) == ""
 
 
@@ -216,7 +238,3 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.toxicity(docs, labels).collect() == []
     assert decontamination.leaked_items(docs, docs.withColumnRenamed("doc_id", "item_id")).collect() == []
-    for rest in ("<body>" + page, page, "</head><body>" + page):
-        head = "<html><head><meta charset=utf-8><title>Title</title><style>p {}</style><noscript><p>Hint</p></noscript>"
-        assert field.main_text(head + rest, {}) == "A & B\n\nOne two three\n\nFour."
-    assert [b.text for b in page_extraction.page_blocks("<head><title>Title</title>\nPlain text")] == ["Plain text"]
