@@ -17,7 +17,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,9 @@ FAN_IN = 16
 #: Pairs whose counts a task of the second pass holds at once (17 bytes each); more take another pass.
 TABLE_PAIRS = 8_000_000
 #: Pairs that a task of the first pass holds before it hands their counts on.
-HELD_PAIRS = 4_000_000
+HELD_PAIRS = 1_000_000
+#: Characters of texts that are split into words at once; a longer text is split whole.
+SPLIT_CHARS = 2_000_000
 #: Words whose tokens a Python worker remembers.
 KNOWN_WORDS = 400_000
 
@@ -100,14 +102,18 @@ class WordAligner:
         self.numbers, self.sound = np.zeros((0, 6), np.int64), np.zeros(0, bool)
         self.link_starts, self.links = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def words(self, texts: list[str]) -> list[np.ndarray]:
-        """The words of each text by number; texts must not be empty."""
-        split = [[word[1:] for word in WORD_START.split(" " + text)] if LOOSE_BLANK.search(" " + text) else text.split(" ") for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.forget()
-        if new := list(set(chain.from_iterable(split)).difference(self.known)):
-            self.add(new)
-        return [np.fromiter(map(self.known.__getitem__, own), np.int64, len(own)) for own in split]
+    def words(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The words of each text by number, which holds until the next text; texts must not be empty."""
+        slices = np.cumsum([len(text) for text in texts]) // SPLIT_CHARS
+        for _, own in groupby(range(len(texts)), slices.__getitem__):
+            split = [[word[1:] for word in WORD_START.split(" " + text)] if LOOSE_BLANK.search(" " + text) else text.split(" ")
+                     for text in (texts[i] for i in own)]
+            if len(self.known) > KNOWN_WORDS:
+                self.forget()
+            if new := list(set(chain.from_iterable(split)).difference(self.known)):
+                self.add(new)
+            for words in split:
+                yield np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def add(self, words: list[str]) -> None:
         encoded_a = [self.a.encode_ordinary(" " + word) for word in words]
