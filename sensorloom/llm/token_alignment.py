@@ -40,15 +40,16 @@ FAN_IN = 16
 TABLE_PAIRS = 8_000_000
 #: Pairs that a task of the first pass holds before it hands their counts on.
 HELD_PAIRS = 1_000_000
-#: Characters of texts that are split into words at once; a longer text is split whole.
-SPLIT_CHARS = 2_000_000
+#: Bytes of texts that are split into words at once, and new words that are encoded at once.
+SPLIT_BYTES, NEW_WORDS = 8_000_000, 50_000
 #: Words whose tokens a Python worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 
 #: A blank between a visible character and any other one.  Neither tokenizer joins what stands
 #: on both sides of such a place, so the words between them can be encoded one by one.
 WORD_START = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
-LOOSE_BLANK = re.compile(r"\s | \Z")
+#: Texts without white space before a blank or at an end can be split at every blank.
+LOOSE_BLANK = r"(?:^|[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]) | $"
 #: How byte-level vocabularies split a text before they join its bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -102,32 +103,45 @@ class WordAligner:
         self.numbers, self.sound = np.zeros((0, 6), np.int64), np.zeros(0, bool)
         self.link_starts, self.links = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def words(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def words(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The words of each text by number, which holds until the next text; texts must not be empty."""
-        slices = np.cumsum([len(text) for text in texts]) // SPLIT_CHARS
+        slices = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // SPLIT_BYTES
         for _, own in groupby(range(len(texts)), slices.__getitem__):
-            split = [[word[1:] for word in WORD_START.split(" " + text)] if LOOSE_BLANK.search(" " + text) else text.split(" ")
-                     for text in (texts[i] for i in own)]
+            own = list(own)
+            own = texts.slice(own[0], len(own))
+            loose = pc.match_substring_regex(own, LOOSE_BLANK).to_numpy(zero_copy_only=False)
+            split = pc.split_pattern(own, " ")
+            if loose.any():
+                again = pa.array([[word[1:] for word in WORD_START.split(" " + text)] for text in own.filter(pa.array(loose)).to_pylist()], split.type)
+                split = pa.concat_arrays([split, again]).take(pa.array(np.where(loose, len(own) + np.cumsum(loose) - 1, np.arange(len(own)))))
             if len(self.known) > KNOWN_WORDS:
                 self.forget()
-            if new := list(set(chain.from_iterable(split)).difference(self.known)):
-                self.add(new)
-            for words in split:
-                yield np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            words = split.flatten().dictionary_encode()
+            distinct = words.dictionary.to_pylist()
+            new = [word for word in distinct if word not in self.known]
+            for at in range(0, len(new), NEW_WORDS):
+                self.add(new[at:at + NEW_WORDS])
+            number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+            yield from np.split(number[words.indices.to_numpy()], np.cumsum(pc.list_value_length(split).to_numpy())[:-1])
 
     def add(self, words: list[str]) -> None:
-        encoded_a = [self.a.encode_ordinary(" " + word) for word in words]
+        # Words that end in white space would run into the next one; they are the ends of texts.
+        if open_ended := [word for word in words if word[-1:].isspace()]:
+            words = [word for word in words if not word[-1:].isspace()] + open_ended
+        whole = ["".join(map(" ".__add__, words[:len(words) - len(open_ended)])), *map(" ".__add__, open_ended)]
+        a = np.concatenate([self.a.encode_to_numpy(text) for text in whole]).astype(np.int64)
         encoded_b = self.b.encode(words, num_threads=1)
-        joined = lambda ids, of: b"".join(map(of.__getitem__, ids))
+        joined = lambda ids: b"".join(map(self.b_bytes.__getitem__, ids))
+        size = pc.binary_length(pa.array(words)).to_numpy() + 1
+        n_a = np.diff(np.searchsorted(np.cumsum(self.a_size[a]), np.cumsum(size), "right"), prepend=0)
         sound = np.ones(len(words), bool)
-        if not (joined(chain.from_iterable(encoded_a), self.a_bytes) == joined(chain.from_iterable(encoded_b), self.b_bytes) == "".join(" " + w for w in words).encode()):
-            sound[:] = [joined(a, self.a_bytes) == joined(b, self.b_bytes) == (" " + w).encode() for a, b, w in zip(encoded_a, encoded_b, words)]
-            for i in np.flatnonzero(~sound):
-                encoded_a[i], encoded_b[i] = [], []
-        a, b = (np.fromiter(chain.from_iterable(own), np.int64) for own in (encoded_a, encoded_b))
-        n_a, n_b = (np.fromiter(map(len, own), np.int64, len(own)) for own in (encoded_a, encoded_b))
+        if joined(chain.from_iterable(encoded_b)) != "".join(whole).encode():
+            sound[:] = [joined(ids) == (" " + word).encode() for ids, word in zip(encoded_b, words)]
+            a, n_a = a[np.repeat(sound, n_a)], n_a * sound
+            encoded_b = [ids if good else [] for ids, good in zip(encoded_b, sound)]
+        b, n_b = np.fromiter(chain.from_iterable(encoded_b), np.int64), np.fromiter(map(len, encoded_b), np.int64, len(words))
         ends_a, ends_b = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
-        last_a, last_b = np.isin(ends_a, ends_b), np.isin(ends_b, ends_a)
+        last_a, last_b = (own == np.append(other, -1)[np.searchsorted(other, own)] for own, other in ((ends_a, ends_b), (ends_b, ends_a)))
         # Links: from the first token that ends after the start to the last that starts before the end.
         first = np.searchsorted(ends_b, ends_a - self.a_size[a], "right")
         n_links = np.searchsorted(ends_b - self.b_size[b], ends_a, "left") - first
@@ -181,7 +195,7 @@ def _count_pairs(byte_level_json: str, piece_model: bytes) -> Callable[[Iterator
         aligner = _aligner(byte_level_json, piece_model)
         keys, counts, held = [], [], 0
         for batch in batches:
-            for words in aligner.words([text for text in batch["text"].to_pylist() if text]):
+            for words in aligner.words(batch["text"].filter(pc.not_equal(batch["text"], ""))):
                 if aligner.sound[words].all():
                     keys.append(aligner.pairs(words))
                     counts.append(np.ones(len(keys[-1]), np.int64))
@@ -313,10 +327,9 @@ def aligned_tokens(docs: DataFrame, byte_level_json: str, piece_model: bytes, id
         def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             aligner = _aligner(byte_level_json, piece_model, table.value)
             for batch in batches:
-                texts = batch["text"].to_pylist()
-                numbers, groups = np.zeros((len(texts), len(NUMBERS)), np.int64), [""] * len(texts)
-                filled = [i for i, text in enumerate(texts) if text]
-                for i, words in zip(filled, aligner.words([texts[i] for i in filled])):
+                numbers, groups = np.zeros((len(batch), len(NUMBERS)), np.int64), [""] * len(batch)
+                filled = pc.fill_null(pc.not_equal(batch["text"], ""), False)
+                for i, words in zip(np.flatnonzero(filled), aligner.words(batch["text"].filter(filled))):
                     if aligner.sound[words].all():
                         numbers[i] = aligner.numbers[words].sum(0)
                         groups[i] = "".join(map(aligner.groups.__getitem__, words.tolist()))[:-1]
