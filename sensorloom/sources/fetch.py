@@ -2,8 +2,8 @@
 
 A frame of addresses is spread over tasks by hash and each task fetches its
 share with a timeout, returning the HTTP status and body (or the error) per
-address.  ``file://`` addresses read landed files, which is how the fetch is
-tested without a network.
+address.  ``file://`` addresses make executors read their own files, so they
+are refused unless the caller trusts the addresses and allows them.
 """
 
 from __future__ import annotations
@@ -12,24 +12,34 @@ import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-FETCH_SCHEMA = T.StructType([
-    T.StructField("url", T.StringType()), T.StructField("http_status", T.IntegerType()),
-    T.StructField("body", T.StringType()), T.StructField("error", T.StringType())])
+FETCH_FIELDS = [
+    T.StructField("http_status", T.IntegerType()), T.StructField("body", T.StringType()),
+    T.StructField("error", T.StringType())]
 
-ALLOWED_SCHEMES = ("http://", "https://", "file://")
+WEB_SCHEMES, FILE_SCHEME = ("http://", "https://"), "file://"
 
 
-def fetch_one(url: str | None, timeout: float) -> tuple[int | None, str | None, str | None]:
+class _WebOnly(urllib.request.HTTPRedirectHandler):
+    """Follows redirects to web addresses only."""
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        if not newurl.startswith(WEB_SCHEMES):
+            raise urllib.error.URLError(f"redirect to {newurl.split(':')[0]} refused")
+        return super().redirect_request(req, fp, code, msg, headers, newurl)
+
+
+def fetch_one(url: str | None, timeout: float,
+              allow_files: bool = False) -> tuple[int | None, str | None, str | None]:
     """(status, body, error) for one address; never raises."""
-    if url is None or not url.startswith(ALLOWED_SCHEMES):
+    if url is None or not url.startswith(WEB_SCHEMES + (FILE_SCHEME,) * allow_files):
         return None, None, "unsupported address"
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
+        with urllib.request.build_opener(_WebOnly).open(url, timeout=timeout) as resp:
             raw = resp.read()
             status = getattr(resp, "status", None) or 200
             charset = resp.headers.get_content_charset() if resp.headers else None
@@ -41,19 +51,29 @@ def fetch_one(url: str | None, timeout: float) -> tuple[int | None, str | None,
         return None, None, f"{type(e).__name__}: {e}"
 
 
-def fetch_documents(urls: DataFrame, url_col: str = "url", timeout: float = 10.0,
-                    partitions: int | None = None) -> DataFrame:
-    """Fetch every address of ``urls`` on the executors: ``(url, http_status,
-    body, error)`` per row, with ``timeout`` seconds per request."""
-    n = partitions or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def with_fetched_bodies(addresses: DataFrame, url_col: str = "url", timeout: float = 10.0,
+                        partitions: int | None = None, allow_files: bool = False) -> DataFrame:
+    """Every row of ``addresses`` with the ``http_status``, ``body`` and ``error`` of its address,
+    fetched on the executors with ``timeout`` seconds per request."""
+    n = partitions or int(addresses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One address at a time, so that a task never holds more than one body.
         for batch in batches:
-            out = [(u, *fetch_one(u, timeout)) for u in batch[url_col]]
-            yield pd.DataFrame(out, columns=["url", "http_status", "body", "error"])
+            for i, url in enumerate(batch[url_col].to_pylist()):
+                status, body, error = fetch_one(url, timeout, allow_files)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(i, 1).columns, pa.array([status], pa.int32()), pa.array([body], pa.string()),
+                     pa.array([error], pa.string())], [*batch.schema.names, *(f.name for f in FETCH_FIELDS)])
 
-    return (urls.select(F.col(url_col).alias(url_col)).repartition(n, url_col)
-            .mapInPandas(fetch, FETCH_SCHEMA))
+    # Dealt out one by one: addresses of one source may be slow together.
+    return addresses.repartition(n).mapInArrow(fetch, T.StructType(addresses.schema.fields + FETCH_FIELDS))
+
+
+def fetch_documents(urls: DataFrame, url_col: str = "url", timeout: float = 10.0,
+                    partitions: int | None = None, allow_files: bool = False) -> DataFrame:
+    """Fetch every address of ``urls``: ``(url, http_status, body, error)`` per row."""
+    return with_fetched_bodies(urls.select(F.col(url_col).alias("url")), "url", timeout, partitions, allow_files)
 
 
 LANDED_DOCUMENT_SCHEMA = T.StructType([

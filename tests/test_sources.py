@@ -37,10 +37,11 @@ def test_fetch_documents_from_files(spark):
     (folder / "a.json").write_text('{"pets": []}')
     urls = [f"file://{folder}/a.json", f"file://{folder}/missing.json", "ftp://example.test/x", None]
     df = spark.createDataFrame([(u,) for u in urls], "url string")
-    got = {r.url: r for r in fetch_documents(df, timeout=2.0).collect()}
+    got = {r.url: r for r in fetch_documents(df, timeout=2.0, allow_files=True).collect()}
     assert got[urls[0]].body == '{"pets": []}' and got[urls[0]].error is None
     assert got[urls[1]].body is None and got[urls[1]].error
     assert got[urls[2]].error == "unsupported address" and got[None].error == "unsupported address"
+    assert {r.error for r in fetch_documents(df, timeout=2.0).collect()} == {"unsupported address"}
 
 
 def test_landed_documents_feed_the_pet_job(spark):
