@@ -8,20 +8,23 @@ separate side output (see ``plans.quality.readings_quarantine``).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorloom.functions import parse_day_first, parse_decimal
+from sensorloom.functions import is_missing_token, parse_day_first, parse_decimal
 
-# The CSV header of a landing file, and the names the landed table uses.
-CSV_COLUMNS = (("id", "id"), ("room_id/id", "room_id"), ("noted_date", "noted_date"),
-               ("temp", "temp"), ("out/in", "out_in"))
+# The columns of a landing file by header name, and the names the landed table uses.
+CSV_COLUMNS = {"id": "id", "room_id/id": "room_id", "noted_date": "noted_date", "temp": "temp", "out/in": "out_in"}
 
-RAW_CSV_SCHEMA = T.StructType([T.StructField(src, T.StringType()) for src, _ in CSV_COLUMNS])
+# The most columns that a CSV file may have; those without a known name are ignored.
+MAX_CSV_COLUMNS = 40
 
 RAW_READINGS_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for _, name in CSV_COLUMNS]
+    [T.StructField(name, T.StringType()) for name in CSV_COLUMNS.values()]
     + [T.StructField("source_file", T.StringType()),
        T.StructField("landed_at", T.TimestampNTZType())]
 )
@@ -38,21 +41,52 @@ TYPED_READINGS_SCHEMA = T.StructType([
 ])
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read landing CSV files with a header as all-text lines.
+def _columns_by_header(names: Mapping[str, str], carried: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns the places of values into columns, by the header that opens each file.
+
+    A file that may have line breaks in values is read whole and in order by one task, so
+    its header comes before its lines, and a new path marks the next header."""
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, places = None, {}
+        for batch in batches:
+            paths = batch["source_file"].to_pylist()
+            starts = [i for i, path in enumerate(paths) if i == 0 or path != paths[i - 1]]
+            for start, end in zip(starts, [*starts[1:], len(paths)]):
+                if paths[start] != file:
+                    file = paths[start]
+                    header = [batch[f"_{i}"][start].as_py() for i in range(MAX_CSV_COLUMNS + 1)]
+                    places = {(name or "").removeprefix("\ufeff"): i for i, name in enumerate(header)}
+                    if header[-1] is not None or (missing := [name for name in names if name not in places]):
+                        raise ValueError(f"{file}: " + (f"more than {MAX_CSV_COLUMNS} columns" if header[-1] is not None else f"no column {missing}"))
+                    start += 1
+                if start < end:
+                    lines = batch.slice(start, end - start)
+                    yield pa.RecordBatch.from_arrays([lines[f"_{places[name]}"] for name in names] + [lines[name] for name in carried],
+                                                     [*names.values(), *carried])
+    return placed
+
+
+def csv_scan(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Read landing CSV files as all-text lines, their columns found by header name.
 
-    Column names may contain '/'; quoted values may hold commas and quotes.
-    Each line carries the file it came from and that file's modification time
-    as ``source_file`` and ``landed_at``.
+    Each file may have its columns in an order of its own, and others besides; a file without one
+    of ``CSV_COLUMNS`` is an error.  Quoted values may hold commas, doubled quotes and line breaks.
+    Each line carries the file it came from and that file's modification time as ``source_file``
+    and ``landed_at``, and the values of ``folders``, the names of ``name=value`` folders on its path.
     """
-    df = (spark.read.schema(RAW_CSV_SCHEMA)
-          .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-          .csv(path))
-    return df.select(
-        *[F.col(f"`{src}`").alias(name) for src, name in CSV_COLUMNS],
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    )
+    places = [f"_{i}" for i in range(MAX_CSV_COLUMNS + 1)]
+    carried = ["source_file", "landed_at", *folders]
+    lines = (spark.read.schema(T.StructType([T.StructField(name, T.StringType()) for name in [*places, *folders]]))
+             .option("header", False).option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE").csv(path)
+             .select(*places, F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"), *folders))
+    schema = T.StructType(RAW_READINGS_SCHEMA.fields + [T.StructField(name, T.StringType()) for name in folders])
+    return lines.mapInArrow(_columns_by_header(CSV_COLUMNS, carried), schema)
+
+
+def without_missing_texts(raw: DataFrame) -> DataFrame:
+    """Landed lines whose sensor, room and side are NULL where the file has no text or a missing-value token."""
+    return raw.withColumns({name: F.when(~is_missing_token(name), F.col(name)) for name in ("id", "room_id", "out_in")})
 
 
 def typed_readings(raw: DataFrame) -> DataFrame:

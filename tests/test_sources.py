@@ -4,6 +4,8 @@ import datetime as dt
 import tempfile
 from pathlib import Path
 
+import pytest
+
 from sensorloom.sources.fetch import fetch_documents
 from sensorloom.sources.readings import csv_scan, typed_readings
 
@@ -32,6 +34,20 @@ def test_csv_scan_keeps_every_line_as_text(spark):
     assert typed["r03"].noted_at is None and typed["r03"].noted_day is None
 
 
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    # made-up files: other orders, further columns, values over several lines
+    (tmp_path / "a.csv").write_text('temp,note,id,out/in,noted_date,room_id/id\n21,"two\nlines, ""quoted""",r1,In,1-2-2026 3:04,"Room\n1"\n22,,r2,Out,,B\n')
+    (tmp_path / "b.csv").write_text("\ufeffroom_id/id,noted_date,id,out/in,temp\nC,1-2-2026 3:05,r3,In,23\n")
+    (tmp_path / "c.csv").write_text("id,room_id/id,noted_date,temp,out/in\n")
+    (tmp_path / "d.csv").write_text("")
+    rows = csv_scan(spark, str(tmp_path)).orderBy("id").collect()
+    assert [tuple(r)[:5] for r in rows] == [("r1", "Room\n1", "1-2-2026 3:04", "21", "In"), ("r2", "B", None, "22", "Out"), ("r3", "C", "1-2-2026 3:05", "23", "In")]
+    assert [r.source_file[-5:] for r in rows] == ["a.csv", "a.csv", "b.csv"]
+    (tmp_path / "e.csv").write_text("id,temp\nr4,1\n")
+    with pytest.raises(Exception, match="e.csv: no column"):
+        csv_scan(spark, str(tmp_path)).collect()
+
+
 def test_fetch_documents_from_files(spark):
     folder = Path(tempfile.mkdtemp(prefix="sensorloom-fetch-"))
     (folder / "a.json").write_text('{"pets": []}')
