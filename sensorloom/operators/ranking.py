@@ -14,38 +14,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorloom.session import checkpoint_dir
+from sensorloom.session import scratch_path
 
 
 def with_consecutive_ids(df: DataFrame, order: Sequence[Column], id_col: str,
-                         start: Column | int = 0, partitions: int | None = None,
-                         checkpoint: bool = True) -> DataFrame:
+                         start: Column | int = 0, partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = ``start`` + zero-based position of the row in ``order``.
 
     ``order`` should be a total order (end it with a unique column); rows that
-    tie completely are interchangeable.  The numbered frame is checkpointed to
-    the shared checkpoint folder, so the counts and the local numbers are read
-    from one fixed layout even if executors are lost and tasks rerun.  When
-    ``df`` reads files written earlier (so every recomputation sees the same
-    rows in the same splits, and the range partitioner samples them the same
-    way), ``checkpoint=False`` skips that extra write.
+    tie completely are interchangeable.  The rows are written in their order to the shared
+    checkpoint folder, each with its place in its partition.  Both the row
+    counts and the ids come from these files, so ids stay unique and without gaps however
+    often Spark reads them or runs a task again.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    local = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-             .withColumn("_pid", F.spark_partition_id())
-             .withColumn("_local", F.monotonically_increasing_id()
-                         - F.shiftleft(F.col("_pid").cast("long"), 33)))
-    if checkpoint:
-        checkpoint_dir(spark)
-        local = local.checkpoint(eager=True)
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
+    path = scratch_path(spark, "numbered")
+    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .withColumn("_pid", F.spark_partition_id())
+     .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
+     .write.parquet(path))
+    stored = spark.read.parquet(path)
+    counts = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_pid",
         F.coalesce(F.sum("_rows").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (local.join(F.broadcast(offsets), "_pid")
+    return (stored.join(F.broadcast(offsets), "_pid")
             .withColumn(id_col, (start_col + F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_offset"))
 

@@ -108,8 +108,7 @@ def sort_newest_first(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row's 1-based position in newest-first order, without a
     single-task sort (range partitions plus partition offsets)."""
     df = _cleaned(spark, base_dir).select("id", "noted_date")
-    # a stored table: recomputation reads the same rows, so no checkpoint is needed
-    return (with_consecutive_ids(df, newest_first(df), "position", start=1, checkpoint=False)
+    return (with_consecutive_ids(df, newest_first(df), "position", start=1)
             .select("id", "position"))
 
 
@@ -155,13 +154,12 @@ FROM temperature_filtered WHERE noted_date >= DATE '2026-11-23' GROUP BY locatio
 # --------------------------------------------------------------------------
 # ids, exports and duplicates
 
-def renumber(df: DataFrame, start: int, stored: bool = False) -> DataFrame:
-    """``new_id`` = ``start`` + position by (date, device, old id), NULLs last.
-    ``stored`` says ``df`` reads table files, so numbering needs no checkpoint."""
+def renumber(df: DataFrame, start: int) -> DataFrame:
+    """``new_id`` = ``start`` + position by (date, device, old id), NULLs last."""
     order = [F.col("noted_date").asc_nulls_last(), F.col("device_id").asc_nulls_last(),
              F.col("id").asc()]
     slim = df.select("id", "noted_date", "device_id")
-    return (with_consecutive_ids(slim, order, "new_id", start=start, checkpoint=not stored)
+    return (with_consecutive_ids(slim, order, "new_id", start=start)
             .select(F.col("id").alias("old_id"), "new_id"))
 
 
@@ -169,7 +167,7 @@ def renumber_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consecutive ids for the cleaned rows, continuing after the largest id."""
     df = _cleaned(spark, base_dir)
     largest = df.agg(F.max("id")).first()[0]
-    return renumber(df, (largest or 0) + 1, stored=True)
+    return renumber(df, (largest or 0) + 1)
 
 
 RENUMBER_IDS_SQL = """

@@ -56,19 +56,29 @@ def test_exact_quantiles_single_value_and_empty(spark):
     assert exact_quantiles(none, "v", [0.5], ["g"]).count() == 0
 
 
-@pytest.mark.parametrize("partitions,checkpoint", [(1, True), (5, True), (5, False)])
-def test_consecutive_ids_follow_order(spark, partitions, checkpoint):
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_consecutive_ids_follow_order(spark, partitions):
     rnd = random.Random(1)
     rows = [(i, rnd.choice([None, "a", "b", "c"]), rnd.randint(0, 9)) for i in range(500)]
     df = spark.createDataFrame(rows, "id long, k string, d int")
     order = [F.col("d").asc_nulls_last(), F.col("k").asc_nulls_last(), F.col("id")]
-    got = with_consecutive_ids(df, order, "new", start=1000, partitions=partitions,
-                               checkpoint=checkpoint).collect()
+    got = with_consecutive_ids(df, order, "new", start=1000, partitions=partitions).collect()
     expected = sorted(rows, key=lambda r: (r[2], r[1] is None, r[1] or "", r[0]))
     by_id = {r["id"]: r["new"] for r in got}
     assert [by_id[r[0]] for r in expected] == list(range(1000, 1500))
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ids_of_many_rows_are_gapless(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(0, 3_000_000, numPartitions=12).select(F.pmod(F.hash("id"), F.lit(1000)).alias("k"), "id")
+        ids = with_consecutive_ids(df, [F.col("k"), F.col("id")], "new")
+        assert ids.agg(F.min("new"), F.max("new"), F.count_distinct("new")).first()[:] == (0, 2_999_999, 3_000_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_top_k_per_group_breaks_ties_by_date(spark):
     df = spark.createDataFrame([("r", 1, 10.0), ("r", 2, 10.0), ("r", 3, 9.0), ("s", 1, 1.0)],
                                "g string, d int, v double")
