@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions import format_2dp, format_date
+from sensorloom.operators.loading import full_refresh, read_refreshed
 from sensorloom.operators.ranking import top_k, with_consecutive_ids
 from sensorloom.operators.trimming import filter_recent
 from sensorloom.plans.calendar import RECENT_DAYS, RUN_DATE
+from sensorloom.session import scratch_path
 from sensorloom.sources.tables import read_table
 
 PREVIEW_ROWS = 5
@@ -57,26 +59,24 @@ def recent(df: DataFrame, as_of: dt.date | str = RUN_DATE, days: int = RECENT_DA
     return filter_recent(df, "noted_date", days, as_of)
 
 
-def full_history_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Count, mean, minimum, maximum and distinct days over the whole table."""
-    return summary(_cleaned(spark, base_dir))
+def deliver_report(df: DataFrame, folder: str) -> DataFrame:
+    """Publish the summary of cleaned readings and their five newest rows, and return the summary.
 
-
-def full_history_report_with_preview(spark: SparkSession, base_dir: str):
-    """The full-history report and its five-row preview."""
-    df = _cleaned(spark, base_dir)
-    return summary(df), preview(df)
+    ``summary`` and ``preview`` are replaced together; ``read_refreshed`` reads them from the folder."""
+    spark = df.sparkSession
+    full_refresh(spark, folder, {"summary": summary(df), "preview": preview(df)})
+    return read_refreshed(spark, folder, "summary")
 
 
-def recent_report(spark: SparkSession, base_dir: str, as_of: dt.date | str = RUN_DATE) -> DataFrame:
-    """The same summary over rows dated in the seven days before ``as_of``."""
-    return summary(recent(_cleaned(spark, base_dir), as_of))
+def full_history_report(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Count, mean, minimum, maximum and distinct days over the whole table, published with
+    a preview in ``folder`` (a scratch folder by default)."""
+    return deliver_report(_cleaned(spark, base_dir), folder or scratch_path(spark, "full-history-report"))
 
 
-def recent_report_with_preview(spark: SparkSession, base_dir: str,
-                               as_of: dt.date | str = RUN_DATE):
-    kept = recent(_cleaned(spark, base_dir), as_of)
-    return summary(kept), preview(kept)
+def recent_report(spark: SparkSession, base_dir: str, as_of: dt.date | str = RUN_DATE, folder: str | None = None) -> DataFrame:
+    """The same report over rows dated in the seven days before ``as_of``."""
+    return deliver_report(recent(_cleaned(spark, base_dir), as_of), folder or scratch_path(spark, "recent-report"))
 
 
 FULL_HISTORY_REPORT_SQL = """
@@ -120,7 +120,7 @@ FROM temperature_filtered
 
 def report_display(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full-history report with statistics as two-decimal text."""
-    r = full_history_report(spark, base_dir)
+    r = summary(_cleaned(spark, base_dir))
     return r.select("row_count", format_2dp("mean_temp").alias("mean_temp"),
                     format_2dp("min_temp").alias("min_temp"),
                     format_2dp("max_temp").alias("max_temp"), "distinct_days")
