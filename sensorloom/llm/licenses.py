@@ -33,10 +33,15 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted"
     " provided that the following conditions are met": "bsd",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "this work is licensed under a creative commons attribution 3 0 unported license": "cc-by",
     "licensed under cc by nc 4 0": "cc-by-nc",
+    "licensed under cc by sa 4 0": "cc-by-sa",
     "all rights reserved": "all-rights-reserved",
 }
 
+#: Word pairs that tell a notice from those of other licences; a notice that has one counts only with it.
+DISTINGUISHING = {"gnu general", "apache license", "attribution 4", "attribution 3", "by nc", "by sa"}
+
 #: Share of a notice's word pairs that must be found.
 LEAST_SHARE = 0.6
 
@@ -60,10 +65,11 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     for exact, texts in ((True, PHRASES), (False, NOTICES)):
         for template, (text, label) in enumerate(texts.items()):
             words = text.split()
-            rows += [(exact, template, label, len(words) - 1, at, 1 << at, a, b)
-                     for at, (a, b) in enumerate(zip(words, words[1:]))]
+            pairs = list(zip(words, words[1:]))
+            needed = sum(1 << at for at, pair in enumerate(pairs) if " ".join(pair) in DISTINGUISHING)
+            rows += [(exact, template, label, len(pairs), needed, at, 1 << at, *pair) for at, pair in enumerate(pairs)]
     return spark.createDataFrame(
-        rows, "exact boolean, template int, label string, pairs int, at int, bit long, first string, second string"
+        rows, "exact boolean, template int, label string, pairs int, needed long, at int, bit long, first string, second string"
     ).withColumn("pair", F.xxhash64("first", "second"))
 
 
@@ -78,7 +84,7 @@ def license_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     votes = (pairs.withColumn("pair", F.xxhash64("word", "next")).join(templates, "pair")
              .where((F.col("word") == F.col("first")) & (F.col("next") == F.col("second")))
              # One bit for each pair of the template: repeated rows cannot vote twice.
-             .groupBy("text_key", "exact", "template", "label", "pairs",
+             .groupBy("text_key", "exact", "template", "label", "pairs", "needed",
                       (F.col("place") - F.col("at")).alias("diagonal"))
              .agg(F.bit_or("bit").alias("found")))
     phrases = votes.where(F.col("exact") & (F.bit_count("found") == F.col("pairs"))).select(
@@ -88,10 +94,10 @@ def license_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     notices = (votes.where(~F.col("exact"))
                .withColumn("starts", F.coalesce(starts, F.lit(0)))
                .withColumn("band", F.sum("starts").over(notice))
-               .groupBy("text_key", "template", "label", "pairs", "band")
+               .groupBy("text_key", "template", "label", "pairs", "needed", "band")
                .agg(F.bit_or("found").alias("found"), F.min("diagonal").alias("first_word"))
                .withColumn("share", F.bit_count("found") / F.col("pairs"))
-               .where(F.col("share") >= LEAST_SHARE)
+               .where((F.col("share") >= LEAST_SHARE) & (F.col("found").bitwiseAND(F.col("needed")) == F.col("needed")))
                .select("text_key", "label", F.lit(False).alias("exact"), "first_word", "share"))
     return phrases.unionByName(notices)
 
