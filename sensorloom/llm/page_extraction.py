@@ -101,7 +101,8 @@ class _Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and tag not in HIDDEN:
+        # HTML lets only drawings and formulas close themselves; other hidden tags stay open.
+        if tag in ("svg", "math") or tag not in VOID and tag not in HIDDEN:
             self.handle_endtag(tag)
 
     def leave(self, tag: str, until: tuple[str, ...] = ("div", "article", "section", "td", "table", "body")) -> None:

@@ -213,6 +213,21 @@ def test_toxicity_is_learned_and_seen_through_disguise(spark):
     assert [found[i].predicted for i in range(1005, 1016)] == [1, 1, 0, 1, 1, 1, 1, 0, 1, 1, 0]
 
 
+def test_notices_need_their_distinguishing_words(spark):
+    texts = {"Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa", "licensed under cc by-nc 4.0.": "cc-by,cc-by-nc",
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": "",
+             "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "",
+             "This work is licensed under a Creative Commons Attribution 3.0 Unported License": "cc-by"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.license_labels(docs).collect()}
+    assert list(texts.values()) == [found[i] for i in range(len(texts))]
+
+
+def test_self_closed_drawings_hide_nothing():
+    page = "<article><p>One <svg/> two<math/></p><svg><path d='x'/><title>no</title></svg><p>Three</p></article>"
+    assert " ".join(b.text for b in page_extraction.page_blocks(page)) == "One two Three"
+
+
 def test_page_extraction_on_pages_that_were_not_learned():
     field = page_extraction.fit_field(labelled_page(seed) for seed in range(400))
     right = 0
