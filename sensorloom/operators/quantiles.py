@@ -7,15 +7,16 @@ operator never gathers a group into one task:
 
 1. Values are counted per ``(group, value)``; map-side combining collapses
    repeats before the shuffle.
-2. The value axis is cut into buckets at approximate quantiles of the
-   distinct values (a one-row sketch aggregate, broadcast), so a hot group is
-   spread over many buckets.  The whole operator is one lazy plan.
-3. Row counts per ``(group, bucket)`` (a table of at most groups x buckets
-   rows) give each bucket's offset in its group's sorted order.
-4. A running sum inside each ``(group, bucket)`` gives every distinct value
-   the range of ranks it covers.
-5. Only the values covering the target ranks ``floor((n-1)p)`` and the next
-   one survive a filter, so the final aggregate sees a handful of rows.
+2. Every group is cut into buckets on a logarithmic scale.  A value's bucket
+   depends on the value alone, and there are at most some 90,000, so their row
+   counts give each bucket's place in its group's sorted order.
+3. Only buckets that hold a wanted rank are kept, and cut again, evenly between
+   their own smallest and largest value.  Counting again leaves the small
+   buckets that hold the wanted ranks, whatever the group's size.
+4. A running sum inside those gives every value the range of ranks it covers,
+   and the values at ``floor((n-1)p)`` and the next rank are picked.
+
+The whole operator is one lazy plan in which all steps share the counts.
 
 The quantile at ``p`` is ``v[k] + f * (v[k+1] - v[k])`` with ``k`` and ``f``
 the integer and fractional parts of ``(n - 1) * p`` over the ascending values.
@@ -24,10 +25,15 @@ the integer and fractional parts of ``(n - 1) * p`` over the ascending values.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Buckets of a group for every factor of e between values, and the even parts that a bucket is cut into.
+SCALE_BUCKETS, EVEN_BUCKETS = 64, 4096
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
@@ -45,16 +51,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def _bucket_of(v: Column, bounds: Column, lo: int, hi: int) -> Column:
-    """Number of ``bounds[lo:hi]`` elements <= ``v`` plus ``lo``, for sorted
-    bounds: a binary search written as nested comparisons, log2 depth."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(v >= bounds[mid], _bucket_of(v, bounds, mid + 1, hi)) \
-        .otherwise(_bucket_of(v, bounds, lo, mid))
-
-
 def value_counts(df: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """Rows per ``(group, value)`` over non-null values: ``_v`` and ``_c``.
     Partial aggregation collapses repeats before the shuffle."""
@@ -63,43 +59,42 @@ def value_counts(df: DataFrame, value_col: str, group_cols: Sequence[str] = ())
     return vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
 
+def _scale_bucket(v: Column) -> Column:
+    """Bucket of a value on a logarithmic scale; larger values never have a smaller one."""
+    return F.floor(F.signum(v) * F.log1p(F.abs(v)) * SCALE_BUCKETS)
+
+
 def quantiles_from_counts(pairs: DataFrame, probs: Sequence[float], group_cols: Sequence[str] = (),
                           names: Sequence[str] | None = None, count_col: str | None = "n_values",
-                          buckets: int = 64) -> DataFrame:
+                          buckets: int = EVEN_BUCKETS) -> DataFrame:
     """Exact quantiles from ``value_counts`` output (see the module notes)."""
     g = list(group_cols)
     names = list(names) if names is not None else [f"q{int(round(p * 100)):02d}" for p in probs]
-
-    # bucket bounds: approximate quantiles of the distinct values, one row
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = pairs.agg(F.percentile_approx("_v", cuts, 4 * buckets).alias("_bounds"))
-    pairs = (pairs.crossJoin(F.broadcast(bounds))
-             .withColumn("_b", _bucket_of(F.col("_v"), F.col("_bounds"), 0, len(cuts)))
-             .drop("_bounds"))
-
-    per_bucket = pairs.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
-    in_group = Window.partitionBy(*g)
-    offsets = per_bucket.select(
-        *g, "_b",
-        F.coalesce(F.sum("_bc").over(in_group.orderBy("_b").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_bc").over(in_group).alias("_n"),
-    )
-
-    ranked = null_safe_join(pairs, offsets, [*g, "_b"])
-    in_bucket = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = ranked.withColumn("_start", F.col("_off") + F.coalesce(F.sum("_c").over(in_bucket), F.lit(0)))
+    low = [F.floor((F.col("_n") - 1).cast("double") * F.lit(float(p))).cast("long") for p in probs]
 
     def covers(rank: Column) -> Column:
         return (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_c"))
 
-    pos = [(F.col("_n") - 1).cast("double") * F.lit(float(p)) for p in probs]
-    low = [F.floor(x).cast("long") for x in pos]
-    hit = None
-    for k in low:
-        c = covers(k) | covers(k + 1)
-        hit = c if hit is None else hit | c
-    picked = ranked.where(hit)
+    wanted = reduce(or_, [covers(k) | covers(k + 1) for k in low])
+
+    def before(part: Sequence[str], order: str) -> Column:
+        rows = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_c").over(rows), F.lit(0))
+
+    pairs = pairs.select(*g, "_v", "_c", _scale_bucket(F.col("_v")).alias("_b"))
+    coarse = (pairs.groupBy(*g, "_b")
+              .agg(F.sum("_c").alias("_c"), F.min("_v").alias("_least"), F.max("_v").alias("_most"))
+              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*g))).withColumn("_start", before(g, "_b"))
+              .where(wanted).drop("_c"))
+    share = (F.col("_v") - F.col("_least")) / (F.col("_most") - F.col("_least"))
+    inside = null_safe_join(pairs, coarse, [*g, "_b"]).select(
+        *g, "_b", "_v", "_c", "_n", "_start",
+        F.when(F.col("_most") > F.col("_least"), F.floor(share * buckets)).otherwise(0).alias("_e"))
+    fine = (inside.groupBy(*g, "_b", "_e", "_n", "_start").agg(F.sum("_c").alias("_c"))
+            .withColumn("_start", F.col("_start") + before([*g, "_b"], "_e"))
+            .where(wanted).drop("_c"))
+    picked = (null_safe_join(inside.drop("_n", "_start"), fine, [*g, "_b", "_e"])
+              .withColumn("_start", F.col("_start") + before([*g, "_b", "_e"], "_v")).where(wanted))
 
     aggs = [F.max("_n").alias("_n")]
     for i, k in enumerate(low):
@@ -121,7 +116,7 @@ def quantiles_from_counts(pairs: DataFrame, probs: Sequence[float], group_cols:
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                     group_cols: Sequence[str] = (), names: Sequence[str] | None = None,
-                    count_col: str | None = "n_values", buckets: int = 64) -> DataFrame:
+                    count_col: str | None = "n_values", buckets: int = EVEN_BUCKETS) -> DataFrame:
     """One row per group with a non-null value: the group columns, the number
     of non-null values (``count_col``) and one column per probability.
 

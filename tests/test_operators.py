@@ -48,6 +48,32 @@ def test_exact_quantiles_match_brute_force(spark, partitions):
             assert got[g][name] == pytest.approx(_brute(vals, p), rel=1e-12, abs=1e-9)
 
 
+def test_exact_quantiles_of_a_hot_group_with_a_long_tail(spark):
+    rng = np.random.default_rng(5)
+    hot = np.concatenate([rng.lognormal(8, 3, 30_000), -rng.lognormal(1, 4, 3_000), [0.0, -0.0, 1e300, -1e300],
+                          1e6 + np.arange(5_000) / 1e4, np.repeat(7.25, 4_000)])
+    rows = [("hot", float(v)) for v in hot] + [(None, 1.0), (None, 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.001, 0.07, 0.5, 0.9, 0.999, 1.0]
+    names = [f"p{i}" for i in range(len(probs))]
+    got = {r.g: r for r in exact_quantiles(df, "v", probs, ["g"], names=names).collect()}
+    assert [got["hot"][n] for n in names] == pytest.approx([_brute(hot, p) for p in probs], rel=1e-12)
+    assert (got[None].p3, got[None].n_values) == (1.5, 2)
+
+
+def test_exact_quantiles_read_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    df = spark.createDataFrame(_rows(), "g string, v double").mapInPandas(counted, "g string, v double")
+    exact_quantiles(df, "v", [0.05, 0.5], ["g"]).collect()
+    assert read.value == len(_rows())
+
+
 def test_exact_quantiles_single_value_and_empty(spark):
     df = spark.createDataFrame([("a", 5.0), ("b", None)], "g string, v double")
     got = {r["g"]: r for r in exact_quantiles(df, "v", [0.05, 0.95], ["g"]).collect()}
