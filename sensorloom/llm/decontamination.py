@@ -90,7 +90,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """Pairs of documents and the benchmark items they hold.
 
     ``share`` is the part of the item's windows found in the document; ``verbatim``
-    tells whether all placeholders have the item's own values.  Items or documents of
+    tells whether every window found is there with the item's own values.  Items or documents of
     fewer than ``WINDOW`` words match nothing.  Rows that repeat an id count as one
     text; a null id is kept as an id of its own.  Other columns are not read.
     """
@@ -115,12 +115,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     # A pair holds if it is the item's own value, or more frequent than all that contradict it.
     held = counted.withColumn("held", F.filter("pairs", lambda p: (p["of_item"] == p["of_doc"]) | ~F.exists(
         "pairs", lambda q: (same(p, q, "of_item") != same(p, q, "of_doc")) & (q["n"] >= p["n"]))))
-    agreeing = held.withColumn("places", F.transform(
-        F.filter("windows", lambda w: F.forall(w["slots"], lambda s: F.exists(
-            "held", lambda p: same(s, p, "of_item") & same(s, p, "of_doc")))), lambda w: w["item_place"]))
-    found = agreeing.where(F.size("places") > 0).groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("matched_windows"),
-        F.max(F.forall("slots", lambda slot: slot["of_item"] == slot["of_doc"])).alias("verbatim"))
+    agreeing = held.withColumn("agreeing", F.filter("windows", lambda w: F.forall(w["slots"], lambda s: F.exists(
+        "held", lambda p: same(s, p, "of_item") & same(s, p, "of_doc")))))
+    places = lambda windows: F.transform(windows, lambda w: w["item_place"])
+    own = F.filter("agreeing", lambda w: F.forall(w["slots"], lambda s: s["of_item"] == s["of_doc"]))
+    count = lambda sets: F.size(F.array_distinct(F.flatten(F.collect_set(sets)))).cast("long")
+    # Alignments without agreeing windows add nothing.  A filter on them here would be moved
+    # below the steps above, each written out within the next, and take exponential time.
+    found = (agreeing.select("doc_id", "item_id", places("agreeing").alias("places"), places(own).alias("own"),
+                            F.when(F.size("agreeing") > 0, places("windows")).alias("all"))
+             .groupBy("doc_id", "item_id")
+             .agg(count("places").alias("matched_windows"), count("own").alias("_own"), count("all").alias("_all"))
+             .where("matched_windows > 0").withColumn("verbatim", F.col("_own") == F.col("_all")))
     share = F.col("matched_windows") / F.col("item_windows")
     return (found.join(sizes, found.item_id.eqNullSafe(sizes.item_id)).where(share >= least_share)
             .select("doc_id", found.item_id, "matched_windows", "item_windows",
