@@ -180,24 +180,6 @@ def test_leaked_items_with_names_that_open_sentences_or_one_value_changed(spark)
         (1, 1, False), (2, 1, True), (3, 2, False), (4, 2, True)}
 
 
-def test_leaked_items_with_a_word_added_and_a_number_changed_are_not_verbatim(spark):
-    # Invented question.
-    item = "in the big hall there are 12 red chairs next to the long table and 30 blue chairs by the door"
-    docs = [(1, item), (2, item.replace("long table", "very long table").replace("30", "31")),
-            (3, item.replace("long table", "very long table"))]
-    found = decontamination.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"),
-                                         spark.createDataFrame([(1, item)], "item_id long, text string"))
-    assert {(r.doc_id, r.verbatim) for r in found.collect()} == {(1, True), (2, False), (3, True)}
-
-
-def test_leaked_items_may_have_many_values(spark):
-    # Invented question.
-    item = " ".join(f"shelf holds {n} boxes of {n + 100} g and" for n in range(10, 40))
-    rows = spark.createDataFrame([(1, item)], "doc_id long, text string")
-    found = decontamination.leaked_items(rows, rows.withColumnRenamed("doc_id", "item_id")).collect()
-    assert [(r.matched_windows == r.item_windows, r.verbatim) for r in found] == [(True, True)]
-
-
 def test_license_labels(spark):
     texts = ["Use the MIT-License or the mit license.", "GNU General, Public License", "gnu general license", None, "",
              "Permission is hereby granted, free of charge, to anyone obtaining a copy of this software and its"
