@@ -212,13 +212,18 @@ FROM d GROUP BY noted_day
 # conflicts and unreadable values
 
 def conflicting_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sensor minutes reported more than once with different temperatures."""
+    """Sensor minutes reported more than once with different temperatures.
+
+    The few different values of a minute are kept as sets, so every line is shuffled once;
+    several distinct counts would shuffle it once for each."""
     t = read_typed_readings(spark, base_dir).where(
         F.col("device_id").isNotNull() & F.col("noted_at").isNotNull() & F.col("temp").isNotNull())
+    value = F.when(F.col("temp") == 0, 0.0).otherwise(F.col("temp"))  # a set would tell -0.0 from 0.0
+    different = lambda values: F.size(F.collect_set(values)).cast("long")
     return (t.groupBy("device_id", "noted_at")
-            .agg(F.countDistinct("temp").alias("values"), F.count(F.lit(1)).alias("lines"),
+            .agg(different(value).alias("values"), F.count(F.lit(1)).alias("lines"),
                  F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"),
-                 F.countDistinct("source_file").alias("files"))
+                 different(F.col("source_file")).alias("files"))
             .where(F.col("values") >= 2))
 
 
