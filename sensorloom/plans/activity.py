@@ -196,16 +196,19 @@ WHERE last_day IS NULL OR last_day < DATE '2026-11-23'
 def temperature_anomalies(spark: SparkSession, base_dir: str,
                           sigmas: float = ANOMALY_SIGMAS) -> DataFrame:
     """Readings more than ``sigmas`` population standard deviations from
-    their sensor's mean.  The per-sensor statistics are one row per sensor;
-    adaptive execution broadcasts that table or splits the hot sensor's side
-    of the join."""
+    their sensor's mean.
+
+    Only sensors whose lowest or highest reading is that far off are joined back,
+    one row each and broadcast, so the readings of a busy sensor are neither
+    shuffled nor sorted in one task."""
     t = read_typed_readings(spark, base_dir).where(
         F.col("device_id").isNotNull() & F.col("temp").isNotNull())
     stats = t.groupBy("device_id").agg(F.avg("temp").alias("mu"),
-                                       F.stddev_pop("temp").alias("sigma"))
-    joined = t.join(stats, "device_id")
-    return (joined.where((F.col("sigma") > 0)
-                         & (F.abs(F.col("temp") - F.col("mu")) > sigmas * F.col("sigma")))
+                                       F.stddev_pop("temp").alias("sigma"),
+                                       F.min("temp").alias("_lowest"), F.max("temp").alias("_highest"))
+    far_off = lambda temp: F.abs(F.col(temp) - F.col("mu")) > sigmas * F.col("sigma")
+    stats = stats.where((F.col("sigma") > 0) & (far_off("_lowest") | far_off("_highest")))
+    return (t.join(F.broadcast(stats), "device_id").where(far_off("temp"))
             .select("device_id", "noted_at", "temp", "mu", "sigma",
                     ((F.col("temp") - F.col("mu")) / F.col("sigma")).alias("z"), "source_file"))
 
