@@ -49,7 +49,7 @@ def test_anomalies_do_not_sort_the_readings_of_a_sensor(spark, tmp_path, no_auto
     assert "SortMergeJoin" not in _plan(found)
 
 
-def test_classifier_scores_lines_with_a_plain_expression(spark, tmp_path):
+def test_classifier_scores_lines_without_shuffling_them(spark, tmp_path, no_automatic_broadcast):
     side = lambda i: ("20", "In") if i % 2 else ("35", "Out")
     lines = [(f"S{i % 2}", "R", f"01-07-2026 {i // 60:02}:{i % 60:02}", *side(i), "a") for i in range(200)]
     base = _readings(spark, tmp_path, lines + [("S1", "R", "01-07-2026 10:00", "20", "?", "a"), ("S9", "R", "01-07-2026 10:00", "35", None, "a"),
@@ -58,4 +58,4 @@ def test_classifier_scores_lines_with_a_plain_expression(spark, tmp_path):
     rows = {r.device_id: r for r in found.collect()}
     assert {name: r.predicted_side for name, r in rows.items()} == {"S1": "in", "S9": "out", None: "out"}
     assert rows["S1"].holdout_accuracy == 1.0 and rows["S1"].p_indoor > 0.5 > rows["S9"].p_indoor
-    assert "UDF" not in _plan(found)
+    assert "SortMergeJoin" not in _plan(found) and "UDF" not in _plan(found)
