@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from sensorloom.sources.tables import read_table
 
-#: Labelled documents that the terms are learned from.
-TRAINING_ROWS = 20_000
-
 #: Labelled toxic documents in which a term must occur, and its least share of toxic ones.
 LEAST_DOCUMENTS, LEAST_PRECISION = 3, 0.9
 
@@ -223,12 +220,11 @@ def is_held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """At most ``training_rows`` labelled documents to learn from, none of them held out."""
-    sample = (labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id")))
-              .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(training_rows))
-    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled documents but those that are held out."""
+    known = (labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id")))
+             .select("doc_id", F.col("toxic").cast("int").alias("toxic")))
+    return docs.select("doc_id", "text").join(known, "doc_id")
 
 
 def learn_terms(labelled: DataFrame, restorer: Restorer) -> dict[str, float]:
@@ -257,24 +253,30 @@ def learn_terms(labelled: DataFrame, restorer: Restorer) -> dict[str, float]:
                      for term in {t for word in restorer.words(text) for t in terms_of(word)} if term in marking]
             yield pd.DataFrame(found, columns=["doc_id", "term"])
 
+    # Documents with the same terms are alike here, so each set of terms goes to the driver once.
+    alike = (labelled.where("toxic = 1").mapInPandas(toxic_docs, "doc_id long, term string")
+             .groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+             .groupBy("terms").agg(F.count(F.lit(1)).alias("n")).collect())
+    sizes = [row.n for row in alike]
     holding: dict[str, set[int]] = {}
-    for row in labelled.where("toxic = 1").mapInPandas(toxic_docs, "doc_id long, term string").collect():
-        holding.setdefault(row.term, set()).add(row.doc_id)
-    everyone = set().union(*holding.values())
-    signs = dict.fromkeys(everyone, 0)
+    for i, row in enumerate(alike):
+        for term in row.terms:
+            holding.setdefault(term, set()).add(i)
+    documents = lambda held: sum(sizes[i] for i in held)
+    signs = [0] * len(alike)
     terms: dict[str, float] = {}
     for times in range(EXPLAINED):
-        least = max(LEAST_DOCUMENTS, LEAST_SHARE * len(everyone) if times else 0)
-        open_docs = {t: {d for d in held if signs[d] <= times} for t, held in holding.items()
+        least = max(LEAST_DOCUMENTS, LEAST_SHARE * sum(sizes) if times else 0)
+        open_docs = {t: {i for i in held if signs[i] <= times} for t, held in holding.items()
                      if not any(_related(t, taken) for taken in terms)}
         while open_docs:
-            best = max(open_docs, key=lambda t: (len(open_docs[t]), marking[t], t))
+            best = max(open_docs, key=lambda t: (documents(open_docs[t]), marking[t], t))
             explained = open_docs.pop(best)
-            if len(explained) < least:
+            if documents(explained) < least:
                 break
             terms[best] = marking[best]
-            for doc in holding[best]:
-                signs[doc] += 1
+            for i in holding[best]:
+                signs[i] += 1
             open_docs = {t: left for t, held in open_docs.items()
                          if (left := held - explained) and not (times and _related(t, best))}
     return terms

@@ -213,6 +213,13 @@ def test_toxicity_is_learned_and_seen_through_disguise(spark):
     assert [found[i].predicted for i in range(1005, 1016)] == [1, 1, 0, 1, 1, 1, 1, 0, 1, 1, 0]
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'la mo' AS text")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 = 0 AS toxic")
+    learned = toxicity.labelled_documents(docs, labels)
+    assert learned.count() == docs.where(~toxicity.is_held_out(docs.doc_id)).count() > 20_000
+
+
 def test_notices_need_their_distinguishing_words(spark):
     texts = {"Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa", "licensed under cc by-nc 4.0.": "cc-by,cc-by-nc",
              "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": "",
