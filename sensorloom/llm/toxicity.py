@@ -221,10 +221,12 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All labelled documents but those that are held out."""
+    """All labelled documents but those that are held out.
+
+    The labels, two numbers each, are broadcast, so no text is shuffled."""
     known = (labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id")))
              .select("doc_id", F.col("toxic").cast("int").alias("toxic")))
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 
 
 def learn_terms(labelled: DataFrame, restorer: Restorer) -> dict[str, float]:
