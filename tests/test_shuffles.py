@@ -8,6 +8,7 @@ import pytest
 
 from sensorloom.plans import activity, learn, quality
 from sensorloom.sources.readings import RAW_READINGS_SCHEMA
+from sensorloom.streaming.readings import hourly_partials
 
 
 def _plan(df) -> str:
@@ -59,3 +60,15 @@ def test_classifier_scores_lines_without_shuffling_them(spark, tmp_path, no_auto
     assert {name: r.predicted_side for name, r in rows.items()} == {"S1": "in", "S9": "out", None: "out"}
     assert rows["S1"].holdout_accuracy == 1.0 and rows["S1"].p_indoor > 0.5 > rows["S9"].p_indoor
     assert "SortMergeJoin" not in _plan(found) and "UDF" not in _plan(found)
+
+
+def test_each_time_text_is_parsed_once(spark, tmp_path):
+    """Spark repeats the parse in every condition that it moves below it, at the price of a scan each."""
+    base = _readings(spark, tmp_path, [
+        ("S1", "R", "01-07-2026 10:05", "20", "In", "a"), ("S1", "R", "1-7-2026 10:59", "x", "In", "a"), ("S1", "R", "29-06-2026 22:59", "4", "In", "a"),
+        ("S1", "R", "29-06-2026 23:00", "6", "In", "a"), ("S1", "R", "31-06-2026 10:00", "9", "In", "a"), (None, "R", "01-07-2026 10:05", "20", "In", "a")])
+    lines = spark.read.parquet(f"{base}/readings.parquet")
+    hours = hourly_partials(lines)
+    assert hours._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(noted_date") == 1
+    assert sorted((row.window_start, row.lines, row.temp_sum, row.temps) for row in hours.collect()) == [
+        (dt.datetime(2026, 6, 29, 23), 1, 6.0, 1), (dt.datetime(2026, 7, 1, 10), 2, 20.0, 1)]
