@@ -108,11 +108,11 @@ WHERE bad_date OR missing_date OR missing_temp OR bad_temp OR missing_device OR
 def file_quality(raw: DataFrame) -> DataFrame:
     """One row per landed file: lines, unreadable dates, missing dates and
     temperatures, non-indoor lines, lines repeated within the file, late lines."""
-    noted_at = parse_day_first("noted_date")
-    late = (noted_at.isNotNull()
-            & (_micros_between(F.col("landed_at"), noted_at) > LATE_AFTER_HOURS * 3_600_000_000))
+    late = F.col("landed_at") > F.col("_noted_at") + F.make_dt_interval(F.lit(0), F.lit(LATE_AFTER_HOURS))
+    # a column of its own, so that each time text is parsed once for both counts
     per_line = (raw.groupBy(*RAW_COLUMNS, "source_file", "landed_at")
-                .agg(F.count(F.lit(1)).alias("_copies")))
+                .agg(F.count(F.lit(1)).alias("_copies"))
+                .withColumn("_noted_at", parse_day_first("noted_date")))
     c = F.col("_copies")
 
     def weighted(cond):
@@ -121,7 +121,7 @@ def file_quality(raw: DataFrame) -> DataFrame:
     return (per_line.groupBy("source_file")
             .agg(F.min("landed_at").alias("landed_at"),
                  F.sum(c).cast("long").alias("lines"),
-                 weighted(F.col("noted_date").isNotNull() & noted_at.isNull()).alias("bad_dates"),
+                 weighted(F.col("noted_date").isNotNull() & F.col("_noted_at").isNull()).alias("bad_dates"),
                  weighted(F.col("noted_date").isNull()).alias("missing_dates"),
                  weighted(parse_decimal("temp").isNull()).alias("missing_temps"),
                  weighted(~is_indoor("out_in")).alias("not_indoor"),

@@ -68,7 +68,9 @@ def test_each_time_text_is_parsed_once(spark, tmp_path):
         ("S1", "R", "01-07-2026 10:05", "20", "In", "a"), ("S1", "R", "1-7-2026 10:59", "x", "In", "a"), ("S1", "R", "29-06-2026 22:59", "4", "In", "a"),
         ("S1", "R", "29-06-2026 23:00", "6", "In", "a"), ("S1", "R", "31-06-2026 10:00", "9", "In", "a"), (None, "R", "01-07-2026 10:05", "20", "In", "a")])
     lines = spark.read.parquet(f"{base}/readings.parquet")
-    hours = hourly_partials(lines)
-    assert hours._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(noted_date") == 1
+    hours, audit = hourly_partials(lines), quality.file_quality(lines)
+    for found in (hours, audit):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(noted_date") == 1
     assert sorted((row.window_start, row.lines, row.temp_sum, row.temps) for row in hours.collect()) == [
         (dt.datetime(2026, 6, 29, 23), 1, 6.0, 1), (dt.datetime(2026, 7, 1, 10), 2, 20.0, 1)]
+    assert [(row.lines, row.bad_dates, row.late) for row in audit.collect()] == [(6, 1, 2)]
