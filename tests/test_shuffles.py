@@ -74,3 +74,11 @@ def test_each_time_text_is_parsed_once(spark, tmp_path):
     assert sorted((row.window_start, row.lines, row.temp_sum, row.temps) for row in hours.collect()) == [
         (dt.datetime(2026, 6, 29, 23), 1, 6.0, 1), (dt.datetime(2026, 7, 1, 10), 2, 20.0, 1)]
     assert [(row.lines, row.bad_dates, row.late) for row in audit.collect()] == [(6, 1, 2)]
+
+
+def test_forecast_cleans_the_lines_once(spark, tmp_path):
+    base = _readings(spark, tmp_path, [
+        (f"S{room}", f"R{room}", f"{day}-06-2026 10:00", str(18 + (day * 7 + room) % 5), "In", "a") for room in range(4) for day in range(1, 31)])
+    forecast = learn.daily_mean_forecast(spark, base)
+    assert not [path for path in forecast.inputFiles() if "readings.parquet" in path]
+    assert {row.location for row in forecast.collect()} == {"R0", "R1", "R2", "R3"}
