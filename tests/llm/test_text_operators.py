@@ -13,6 +13,7 @@ import pytest
 from sensorloom.llm import (decontamination, exact_dedup, licenses, page_extraction, passages, sentence_pieces,
                             sharding, similarity_join, substrings, toxicity)
 from sensorloom.llm.labelled_pages import labelled_page
+from sensorloom.llm.repeats import Repeats, byte_units
 
 SCHEMA = "doc_id long, text string, key string, words int, run int"
 
@@ -71,6 +72,16 @@ def test_repeated_substrings(docs):
         assert (found[doc].n_removed, found[doc].n_spans, bytes(found[doc].kept)) == (gone, spans, bytes(kept))
 
 
+def test_short_strings_in_common_move_no_windows(spark):
+    """Windows are compared one by one only where documents share more than a first anchor."""
+    rng = random.Random(5)
+    letters = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60))
+    texts = spark.createDataFrame([(i, f"{letters()} with several words in common {letters()}") for i in range(60)], "key long, text string")
+    found = Repeats(byte_units, 50, 16).texts_with_sources(texts).collect()
+    assert sum(len(r.branching or ()) for r in found) > 20
+    assert not any(r.windows for r in found)
+
+
 @pytest.mark.parametrize("words, percent", [(4, 85), (5, 80), (1, 60)])
 def test_similar_documents(docs, words, percent):
     sets = {}
