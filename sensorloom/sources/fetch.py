@@ -11,6 +11,7 @@ from __future__ import annotations
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,13 +34,19 @@ class _WebOnly(urllib.request.HTTPRedirectHandler):
         return super().redirect_request(req, fp, code, msg, headers, newurl)
 
 
+@cache
+def _opener() -> urllib.request.OpenerDirector:
+    """Made once per process, since each new one reads all certificates of the machine."""
+    return urllib.request.build_opener(_WebOnly)
+
+
 def fetch_one(url: str | None, timeout: float,
               allow_files: bool = False) -> tuple[int | None, str | None, str | None]:
     """(status, body, error) for one address; never raises."""
     if url is None or not url.startswith(WEB_SCHEMES + (FILE_SCHEME,) * allow_files):
         return None, None, "unsupported address"
     try:
-        with urllib.request.build_opener(_WebOnly).open(url, timeout=timeout) as resp:
+        with _opener().open(url, timeout=timeout) as resp:
             raw = resp.read()
             status = getattr(resp, "status", None) or 200
             charset = resp.headers.get_content_charset() if resp.headers else None

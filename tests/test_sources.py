@@ -81,3 +81,16 @@ def test_table_scan_by_path_and_catalog_name(spark, sf_small):
     by_path.createOrReplaceTempView("cleaned_readings_view")
     by_name = table_scan(spark, "cleaned_readings_view", ["id"])
     assert by_name.count() == by_path.count() > 0
+
+
+def test_fetches_share_one_opener(tmp_path, monkeypatch):
+    """Making an opener takes far longer than most fetches."""
+    import urllib.request
+
+    from sensorloom.sources.fetch import fetch_one
+
+    (tmp_path / "page").write_text("found")
+    made, build = [], urllib.request.build_opener
+    monkeypatch.setattr(urllib.request, "build_opener", lambda *handlers: made.append(handlers) or build(*handlers))
+    assert [fetch_one((tmp_path / "page").as_uri(), 5.0, allow_files=True) for _ in range(3)] == [(200, "found", None)] * 3
+    assert len(made) <= 1
